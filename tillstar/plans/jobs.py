@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators import dimensions as dims
 from tillstar.operators import rentals
+from tillstar.plans import warehouse
 from tillstar.plans.star import Star
+from tillstar.plans.store import TableStore
 from tillstar.sources import feeds
+from tillstar.session import fresh_dir
 from tillstar.sources.typed_scan import SourceTables
 
 
@@ -127,3 +130,38 @@ customer_lifetime_value = _star_job("customer_lifetime_value")
 def warehouse_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the main warehouse tables."""
     return _star(spark, source_dir).warehouse_counts()
+
+
+# ------------------------------------------------------------ stored loads
+
+
+def _store(spark: SparkSession, label: str) -> TableStore:
+    return TableStore(spark, fresh_dir(spark, label))
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build all ten warehouse tables into a new store; returns row counts."""
+    return warehouse.build_warehouse(_src(spark, source_dir), _store(spark, "warehouse"))
+
+
+def customer_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer load into a new store; returns the stored customer dimension."""
+    return warehouse.customer_load(_src(spark, source_dir), _store(spark, "warehouse"))
+
+
+def sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension, then the sales load, into a new store; row counts."""
+    tables, store = _src(spark, source_dir), _store(spark, "warehouse")
+    warehouse.load_customer_dimension(tables, store)
+    return warehouse.sales_load(tables, store)
+
+
+def aggregate_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store both facts, then publish the four aggregates as one group."""
+    tables, store = _src(spark, source_dir), _store(spark, "warehouse")
+    warehouse.load_customer_dimension(tables, store)
+    warehouse.sales_load(tables, store)
+    warehouse.refresh_customer_aggregates(store)
+    return warehouse.counts(
+        store, ("market_basket", "product_margin", "cohort_retention", "customer_recurrence")
+    )

@@ -30,12 +30,14 @@ class Star:
         tables: SourceTables,
         status: int = COMPLETED_STATUS,
         fiscal_start_month: int = 7,
-        dim_customer: DataFrame | None = None,
+        stored_dims: dict[str, DataFrame] | None = None,
     ):
+        """``stored_dims`` supplies already stored dimensions (by table name)
+        whose keys the facts must use instead of first-load keys."""
         self.t = tables
         self.status = status
         self.fiscal_start_month = fiscal_start_month
-        self._dim_customer = dim_customer
+        self._stored = dict(stored_dims or {})
 
     # extracts
     @cached_property
@@ -85,17 +87,29 @@ class Star:
 
     @cached_property
     def dim_territory(self) -> DataFrame:
+        if "dim_territory" in self._stored:
+            return self._stored["dim_territory"]
         return dims.dim_territory(self.territories)
 
+    @cached_property
+    def product_attributes(self) -> DataFrame:
+        return dims.product_attributes(self.products)
+
     @cached_property
     def dim_product(self) -> DataFrame:
-        return dims.dim_product(self.products)
+        if "dim_product" in self._stored:
+            return self._stored["dim_product"]
+        return dims.assign_keys(self.product_attributes, "product_id", "product_key")
+
+    @cached_property
+    def customer_attributes(self) -> DataFrame:
+        return dims.customer_attributes(self.customers, self.first_orders)
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        if self._dim_customer is not None:
-            return self._dim_customer
-        return dims.dim_customer(self.customers, self.first_orders)
+        if "dim_customer" in self._stored:
+            return self._stored["dim_customer"]
+        return dims.assign_keys(self.customer_attributes, "customer_id", "customer_key")
 
     # facts
     @cached_property

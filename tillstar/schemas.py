@@ -184,3 +184,38 @@ HEADER_REQUIRED: tuple[str, ...] = (
 
 # Status code of a completed order in the order-entry system.
 COMPLETED_STATUS = 5
+
+
+_SIMPLE = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "boolean": T.BooleanType(),
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "decimal(19,4)": MONEY,
+}
+
+
+def _parse(ddl: str) -> T.StructType:
+    """``"name type, ..."`` with the few types the stored tables use."""
+    fields = []
+    for part in ddl.replace("(19,4)", "(19;4)").split(","):
+        name, dtype = part.split()
+        fields.append(T.StructField(name, _SIMPLE[dtype.replace(";", ",")], True))
+    return T.StructType(fields)
+
+
+# Stored fact tables, used to stand in for facts that were never loaded.
+FACT_SALES_SCHEMA = _parse(
+    "sales_order_id bigint, sales_order_detail_id bigint, date_key int, customer_key bigint, "
+    "product_key bigint, territory_key bigint, order_qty int, unit_price decimal(19,4), "
+    "unit_price_discount decimal(19,4), standard_cost decimal(19,4), line_total decimal(19,4), "
+    "cost_total decimal(19,4), gross_margin decimal(19,4), gross_margin_pct decimal(19,4), "
+    "is_online boolean"
+)
+FACT_ORDERS_SCHEMA = _parse(
+    "sales_order_id bigint, date_key int, customer_key bigint, territory_key bigint, "
+    "sub_total decimal(19,4), tax_amt decimal(19,4), freight decimal(19,4), "
+    "total_due decimal(19,4), line_count bigint, customer_order_number int, "
+    "is_first_order boolean, is_recurring boolean, months_since_first int"
+)
