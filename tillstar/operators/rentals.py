@@ -22,13 +22,22 @@ from tillstar.sources.feeds import unique_rentals, unique_rows
 RENTAL_COLUMNS = ["film_id", "title", "category_id", "category_name", "rental_count"]
 
 
-def film_rental_counts(rental: DataFrame, film: DataFrame) -> DataFrame:
-    """``film_id, title, rental_count`` for films in ``film`` with a rental."""
-    counts = (
+def rental_counts(rental: DataFrame) -> DataFrame:
+    """``film_id, rental_count`` over distinct rentals."""
+    return (
         unique_rentals(rental.select("rental_id", "film_id"))
         .groupBy("film_id")
         .agg(F.count(F.lit(1)).alias("rental_count"))
     )
+
+
+def film_rental_counts(rental: DataFrame, film: DataFrame) -> DataFrame:
+    """``film_id, title, rental_count`` for films in ``film`` with a rental."""
+    return titled_counts(rental_counts(rental), film)
+
+
+def titled_counts(counts: DataFrame, film: DataFrame) -> DataFrame:
+    """Attach titles; counts of films missing from ``film`` are dropped."""
     return counts.join(film.select("film_id", "title"), "film_id")
 
 
@@ -46,7 +55,14 @@ def top_films_per_category(
     film: DataFrame, film_category: DataFrame, rental: DataFrame
 ) -> DataFrame:
     """Most-rented film of each category; every film tied at the top is kept."""
-    per_cat = _category_film_counts(film, film_category, rental)
+    return top_films_from_counts(rental_counts(rental), film, film_category)
+
+
+def top_films_from_counts(
+    counts: DataFrame, film: DataFrame, film_category: DataFrame
+) -> DataFrame:
+    """Top films per category from ``film_id, rental_count`` (positive counts)."""
+    per_cat = titled_counts(counts, film).join(film_categories(film_category), "film_id")
     best = per_cat.groupBy("category_id").agg(F.max("rental_count").alias("_best"))
     return (
         per_cat.join(best, "category_id")

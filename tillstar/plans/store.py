@@ -107,11 +107,22 @@ class TableStore:
             .json(f"{self.root}/_commits/commit={commit}")
         )
 
-    def publish(self, tables: dict[str, DataFrame], tag: str | None = None) -> dict[str, str]:
-        """Write every table, then commit them together. Returns locations."""
+    def publish(self, tables: dict, tag: str | None = None) -> dict[str, str]:
+        """Write every table, then commit them together. Returns locations.
+
+        A value may also be a function of the tables written so far in this
+        call (``{name: DataFrame}``, read back from their new folders), so a
+        derived table is computed from stored data rather than recomputed
+        from the lineage of its input.
+        """
         self.current()
         commit = _commit_id()
-        locations = {name: self._write(name, df, commit) for name, df in tables.items()}
+        locations: dict[str, str] = {}
+        written: dict[str, DataFrame] = {}
+        for name, value in tables.items():
+            df = value(written) if callable(value) else value
+            locations[name] = self._write(name, df, commit)
+            written[name] = self.spark.read.parquet(locations[name])
         self._record(locations.items(), commit, tag)
         self._known.update(locations)
         return locations
@@ -124,6 +135,12 @@ class TableStore:
         self.publish({name: batch})
         return True
 
+    def stage(self, df: DataFrame, label: str) -> DataFrame:
+        """Write ``df`` to a new uncommitted folder and read it back."""
+        loc = f"{self.root}/_staging/{label}-{_commit_id()}"
+        df.write.mode("errorifexists").parquet(loc)
+        return self.spark.read.parquet(loc)
+
     def refresh_group(self, tables: dict[str, DataFrame]) -> dict[str, str]:
         """Recompute a group of tables and publish all of them or none."""
         return self.publish(tables)
