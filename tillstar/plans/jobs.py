@@ -9,16 +9,20 @@ return what they stored). Storage goes under the session's shared
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstar.operators import approx, mining, models, quality, rentals
 from tillstar.operators import dimensions as dims
-from tillstar.operators import rentals
+from tillstar.plans import ingest
 from tillstar.plans import warehouse
 from tillstar.plans.star import Star
 from tillstar.plans.store import TableStore
 from tillstar.sources import feeds
 from tillstar.session import fresh_dir
-from tillstar.sources.typed_scan import SourceTables
+from tillstar.sources.typed_scan import SourceTables, read_table
 from tillstar.streaming import order_fact, order_intake, rental_top_films
 from tillstar.streaming.common import read_feed, run_to_end
 
@@ -212,3 +216,144 @@ def daily_order_intake_stream(spark: SparkSession, source_dir: str) -> DataFrame
     feed = read_feed(spark, source_dir, "sales_order_header", "sales_order_header.parquet")
     run_to_end(order_intake.start(feed, store, checkpoint))
     return order_intake.result(store)
+
+
+# ----------------------------------------------------------------- quality
+
+
+def typed_source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order header extract under its declared schema, every row kept."""
+    return read_table(spark, source_dir, "sales_order_header")
+
+
+def validate_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule check of every extracted line; rejected lines are quarantined."""
+    lines = _star(spark, source_dir).order_details
+    checked = quality.split_by_rules(lines, quality.order_line_rules(lines))
+    store = _store(spark, "quarantine")
+    store.publish({"rejected_order_lines": checked.filter(~F.col("is_valid"))})
+    return checked.select("sales_order_id", "sales_order_detail_id", "is_valid", "reasons")
+
+
+def conform_order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schema check of every current header; rejected ones are quarantined."""
+    checked = ingest.check_headers(_src(spark, source_dir).sales_order_header)
+    store = _store(spark, "quarantine")
+    store.publish({"rejected_order_headers": checked.filter(~F.col("is_valid"))})
+    return checked.select("sales_order_id", "is_valid", "reasons")
+
+
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated values of the keys the raw tables declare unique."""
+    t = _src(spark, source_dir)
+    return quality.duplicate_keys(
+        {
+            "sales_order_header": (t.sales_order_header, ["sales_order_id"]),
+            "sales_order_detail": (t.sales_order_detail, ["sales_order_detail_id"]),
+            "product": (t.product, ["product_number"]),
+            "rental": (t.rental, ["rental_id"]),
+            "film_category": (t.film_category, ["film_id", "category_id"]),
+        }
+    )
+
+
+def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References whose parent row is missing, per declared foreign key."""
+    t = _src(spark, source_dir)
+    return quality.orphan_rows(
+        [
+            ("sales_customer.person_id", t.sales_customer, "person_id", t.person, "business_entity_id"),
+            ("sales_customer.territory_id", t.sales_customer, "territory_id", t.sales_territory, "territory_id"),
+            ("sales_order_header.territory_id", t.sales_order_header, "territory_id", t.sales_territory, "territory_id"),
+            ("product.product_subcategory_id", t.product, "product_subcategory_id", t.product_subcategory, "product_subcategory_id"),
+            ("sales_order_header.customer_id", t.sales_order_header, "customer_id", t.sales_customer, "customer_id"),
+            ("sales_order_detail.sales_order_id", t.sales_order_detail, "sales_order_id", t.sales_order_header, "sales_order_id"),
+            ("sales_order_detail.product_id", t.sales_order_detail, "product_id", t.product, "product_id"),
+            ("film_category.film_id", t.film_category, "film_id", t.film, "film_id"),
+            ("rental.film_id", t.rental, "film_id", t.film, "film_id"),
+            ("rental.customer_id", t.rental, "customer_id", t.renter, "customer_id"),
+            ("payment.customer_id", t.payment, "customer_id", t.renter, "customer_id"),
+            ("payment.rental_id", t.payment, "rental_id", t.rental, "rental_id"),
+        ]
+    )
+
+
+def film_check_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Films breaking the rating list or the special-features rule."""
+    return quality.film_check_violations(_src(spark, source_dir).film)
+
+
+def apply_line_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct order lines completed with defaults and the line total."""
+    loaded_at = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
+    return quality.apply_line_defaults(_src(spark, source_dir).sales_order_detail, loaded_at)
+
+
+def order_feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage and quarantine both order feeds into a new store; row counts."""
+    return ingest.order_feed_ingest(spark, source_dir, _store(spark, "staging"))
+
+
+# Reports over stored tables that only need the header feed: orders and
+# revenue per fiscal quarter for one order status.
+FISCAL_INTAKE_SQL = """
+SELECT d.fiscal_year, d.fiscal_quarter,
+       count(*) AS orders,
+       sum(h.total_due) AS revenue
+FROM staged_order_header h
+JOIN dim_date d ON d.date_key = year(h.order_date) * 10000 + month(h.order_date) * 100 + day(h.order_date)
+WHERE h.status = :status
+GROUP BY d.fiscal_year, d.fiscal_quarter
+ORDER BY d.fiscal_year, d.fiscal_quarter
+"""
+
+
+def warehouse_sql(spark: SparkSession, source_dir: str, status: int = 5) -> DataFrame:
+    """Store the calendar and staged headers, then run a parameterised report."""
+    store = _store(spark, "warehouse")
+    header = _src(spark, source_dir).sales_order_header
+    checked = ingest.check_headers(header)
+    store.publish(
+        {
+            "dim_date": _star(spark, source_dir).dim_date,
+            "staged_order_header": checked.filter("is_valid").drop("is_valid", "reasons"),
+        }
+    )
+    return store.sql(FISCAL_INTAKE_SQL, {"status": status})
+
+
+# ---------------------------------------------------- mining, sketches, models
+
+
+def frequent_itemsets(spark: SparkSession, source_dir: str, min_support: float = 0.01) -> DataFrame:
+    return mining.frequent_itemsets(_star(spark, source_dir).fact_sales, min_support)
+
+
+def pair_association_rules(spark: SparkSession, source_dir: str, min_count: int = 5) -> DataFrame:
+    return mining.pair_association_rules(_star(spark, source_dir).fact_sales, min_count)
+
+
+def approx_market_basket(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mining.approx_market_basket(_star(spark, source_dir).fact_sales)
+
+
+def approx_cohort_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return approx.approx_cohort_active_customers(star.fact_orders, star.dim_customer)
+
+
+def approx_margin_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_margin_percentiles(_star(spark, source_dir).fact_sales)
+
+
+def repeat_customer_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return models.repeat_customer_model(star.fact_orders, star.fact_sales)
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_segments(_star(spark, source_dir).fact_orders)
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.product_demand_forecast(_star(spark, source_dir).product_margin)
