@@ -19,6 +19,7 @@ from tillstar.operators import extracts as ext
 from tillstar.operators import facts
 from tillstar.operators import reports as rep
 from tillstar.schemas import COMPLETED_STATUS
+from tillstar.session import ensure_checkpoint_dir
 from tillstar.sources.typed_scan import SourceTables
 
 
@@ -31,9 +32,12 @@ class Star:
         status: int = COMPLETED_STATUS,
         fiscal_start_month: int = 7,
         stored_dims: dict[str, DataFrame] | None = None,
+        materialize: bool = True,
     ):
         """``stored_dims`` supplies already stored dimensions (by table name)
-        whose keys the facts must use instead of first-load keys."""
+        whose keys the facts must use instead of first-load keys;
+        ``materialize`` checkpoints the facts once they are built."""
+        self.materialize = materialize
         self.t = tables
         self.status = status
         self.fiscal_start_month = fiscal_start_month
@@ -126,9 +130,21 @@ class Star:
     def rejected_fact_rows(self) -> DataFrame:
         return facts.rejected_rows(self.resolved_lines, self.resolved_orders)
 
+    def _materialized(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once to the shared checkpoint folder and read it back.
+
+        Every aggregate and report reads the facts several times (both sides
+        of the basket self join, scalar subqueries for totals); materialising
+        them once keeps those reads from re-running the extract pipeline.
+        """
+        if not self.materialize:
+            return df
+        ensure_checkpoint_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return facts.fact_sales(self.resolved_lines)
+        return self._materialized(facts.fact_sales(self.resolved_lines))
 
     @cached_property
     def order_sequence(self) -> DataFrame:
@@ -136,7 +152,9 @@ class Star:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return facts.fact_orders(self.resolved_orders, self.order_sequence, self.first_orders)
+        return self._materialized(
+            facts.fact_orders(self.resolved_orders, self.order_sequence, self.first_orders)
+        )
 
     # aggregates
     @cached_property

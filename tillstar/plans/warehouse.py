@@ -69,7 +69,7 @@ def counts(store: TableStore, names) -> DataFrame:
 
 def load_customer_dimension(tables: SourceTables, store: TableStore) -> None:
     """Upsert the customer dimension (first load numbers in id order)."""
-    batch = Star(tables).customer_attributes
+    batch = Star(tables, materialize=False).customer_attributes
     store.publish({"dim_customer": _keyed(store, "dim_customer", batch, "customer_id", "customer_key")})
 
 
@@ -97,7 +97,7 @@ def sales_load(tables: SourceTables, store: TableStore) -> DataFrame:
     """Dimensions, facts, rejects and the basket and margin aggregates."""
     if not store.exists("dim_customer"):
         raise MissingDimension("sales_load needs the stored customer dimension; run customer_load")
-    first = Star(tables)
+    first = Star(tables, materialize=False)
     store.publish(
         {
             "dim_date": _replace_by_key(store, "dim_date", first.dim_date, "date_key"),
@@ -110,7 +110,7 @@ def sales_load(tables: SourceTables, store: TableStore) -> DataFrame:
         }
     )
     stored = {n: store.read(n) for n in ("dim_customer", "dim_territory", "dim_product")}
-    star = Star(tables, stored_dims=stored)
+    star = Star(tables, stored_dims=stored, materialize=False)
     store.full_refresh("fact_sales", star.fact_sales)
     store.full_refresh("fact_orders", star.fact_orders)
     store.publish({"rejected_fact_rows": star.rejected_fact_rows})
