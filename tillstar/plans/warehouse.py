@@ -139,3 +139,29 @@ def build_warehouse(tables: SourceTables, store: TableStore) -> DataFrame:
     sales_load(tables, store)
     refresh_customer_aggregates(store)
     return counts(store, WAREHOUSE_TABLES)
+
+
+def reports(store: TableStore) -> dict[str, DataFrame]:
+    """The warehouse reports, read from the stored aggregate tables.
+
+    This is how the reports are meant to be served: the load precomputes
+    the aggregates once, and each report is a small plan over them.
+    """
+    recurrence = store.read("customer_recurrence")
+    retention = store.read("cohort_retention")
+    products = store.read("dim_product")
+    summary = rep.recurrence_summary(recurrence)
+    top = rep.top_cohorts(retention)
+    return {
+        "recurrence_summary": summary,
+        "revenue_share": rep.revenue_share(summary),
+        "margin_volatility": rep.margin_volatility(store.read("product_margin"), products),
+        "top_product_pairs": rep.top_product_pairs(store.read("market_basket"), products),
+        "top_cohorts": top,
+        "top_cohort_curves": rep.top_cohort_curves(retention, top),
+        "customer_lifetime_value": rep.customer_lifetime_value(retention),
+        "warehouse_counts": counts(
+            store,
+            ("dim_customer", "dim_product", "fact_sales", "fact_orders", "market_basket", "cohort_retention"),
+        ),
+    }
