@@ -85,3 +85,56 @@ def test_group_refresh_publishes_together(spark, workdir):
     store.refresh_group({"a": spark.range(2), "b": spark.range(0)})
     fresh = TableStore(spark, workdir)
     assert fresh.read("a").count() == 2 and fresh.read("b").count() == 0
+
+
+def _copy_without_orders(spark, src, dest):
+    """The sample's tables, with empty order header and line extracts."""
+    import os
+
+    from tillstar.schemas import SOURCE_SCHEMAS
+    from tillstar.sources.typed_scan import read_table
+
+    for name in SOURCE_SCHEMAS:
+        df = read_table(spark, src, name)
+        if name in ("sales_order_header", "sales_order_detail"):
+            df = df.limit(0)
+        df.write.parquet(os.path.join(dest, f"{name}.parquet"))
+
+
+def test_warehouse_without_orders_and_rerun(spark, workdir):
+    import os
+
+    from tests.conftest import sample
+    from tillstar.plans import warehouse
+    from tillstar.sources.typed_scan import SourceTables
+
+    src = os.path.join(workdir, "src")
+    _copy_without_orders(spark, sample("sf0.001"), src)
+    store = TableStore(spark, os.path.join(workdir, "wh"))
+    counts = {r.table_name: r.row_count for r in warehouse.build_warehouse(SourceTables(spark, src), store).collect()}
+    assert counts["dim_date"] == 0 and counts["fact_sales"] == 0 and counts["cohort_retention"] == 0
+    assert counts["dim_customer"] > 0 and counts["dim_product"] > 0
+
+
+def test_sales_load_needs_customer_dimension(spark, workdir):
+    from tests.conftest import sample
+    from tillstar.plans import warehouse
+    from tillstar.sources.typed_scan import SourceTables
+
+    with pytest.raises(warehouse.MissingDimension):
+        warehouse.sales_load(SourceTables(spark, sample("sf0.001")), TableStore(spark, workdir))
+
+
+def test_rerun_keeps_keys_and_rows(spark, workdir):
+    from tests.conftest import sample
+    from tillstar.plans import warehouse
+    from tillstar.sources.typed_scan import SourceTables
+
+    tables = SourceTables(spark, sample("sf0.001"))
+    store = TableStore(spark, workdir)
+    warehouse.build_warehouse(tables, store)
+    first = {n: sorted(map(tuple, store.read(n).collect())) for n in warehouse.WAREHOUSE_TABLES}
+    warehouse.build_warehouse(tables, store)
+    again = TableStore(spark, workdir)
+    for name in warehouse.WAREHOUSE_TABLES:
+        assert sorted(map(tuple, again.read(name).collect())) == first[name], name

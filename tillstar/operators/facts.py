@@ -40,6 +40,29 @@ def resolve_keys(
     return out.withColumn("reason", F.when(reason != "", reason))
 
 
+def resolve_line_keys(
+    details: DataFrame, resolved_orders: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Resolve order lines using their order's already resolved keys.
+
+    Customer and territory belong to the order, so they are looked up once
+    per order and joined to the lines on ``sales_order_id``, the key the
+    lines are already partitioned on after the header join. Only the
+    product lookup runs at line level.
+    """
+    keys = resolved_orders.select("sales_order_id", "customer_key", "territory_key")
+    out = details.join(keys, "sales_order_id", "left").join(
+        _lookup(products, "product_id", "product_key"), "product_id", "left"
+    )
+    reason = F.concat_ws(
+        ",",
+        F.when(F.col("customer_key").isNull(), F.lit("customer")),
+        F.when(F.col("product_key").isNull(), F.lit("product")),
+        F.when(F.col("territory_key").isNull(), F.lit("territory")),
+    )
+    return out.withColumn("reason", F.when(reason != "", reason))
+
+
 def rejected_rows(resolved_lines: DataFrame, resolved_orders: DataFrame) -> DataFrame:
     """Candidates whose lookups failed: ``grain, ids, reason``."""
     lines = resolved_lines.filter(F.col("reason").isNotNull()).select(

@@ -118,9 +118,7 @@ class Star:
     # facts
     @cached_property
     def resolved_lines(self) -> DataFrame:
-        return facts.resolve_keys(
-            self.order_details, self.dim_customer, self.dim_territory, self.dim_product
-        )
+        return facts.resolve_line_keys(self.order_details, self.resolved_orders, self.dim_product)
 
     @cached_property
     def resolved_orders(self) -> DataFrame:
