@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.schemas import COMPLETED_STATUS
-from tillstar.sources.feeds import completed_orders, current_order_headers, unique_order_lines
+from tillstar.sources.feeds import current_order_headers, unique_order_lines
 
 
 def extract_customers(customer: DataFrame, person: DataFrame, territory: DataFrame) -> DataFrame:
@@ -96,29 +96,40 @@ def extract_territories(territory: DataFrame) -> DataFrame:
 
 
 _HEADER_FOR_LINES = ["order_date", "customer_id", "territory_id", "online_order_flag"]
+_AMOUNTS = ["sub_total", "tax_amt", "freight", "total_due"]
+# Header columns the extracts read, collapsed once and shared by all of them.
+HEADER_COLUMNS = ["sales_order_id", "status", *_HEADER_FOR_LINES, *_AMOUNTS]
+LINE_COLUMNS = [
+    "sales_order_id",
+    "sales_order_detail_id",
+    "product_id",
+    "order_qty",
+    "unit_price",
+    "unit_price_discount",
+]
 
 
-def extract_order_details(
-    header: DataFrame,
-    detail: DataFrame,
+def current_headers(header: DataFrame) -> DataFrame:
+    """Current version of every order, with the columns the extracts use."""
+    return current_order_headers(header, HEADER_COLUMNS)
+
+
+def distinct_lines(detail: DataFrame) -> DataFrame:
+    """One row per line id, with the columns the extracts use."""
+    return unique_order_lines(detail.select(*LINE_COLUMNS))
+
+
+def details_from(
+    current: DataFrame,
+    lines: DataFrame,
     product: DataFrame,
     subcategory: DataFrame,
     status: int = COMPLETED_STATUS,
 ) -> DataFrame:
-    """Lines of completed orders with header and product attributes."""
-    orders = completed_orders(header, _HEADER_FOR_LINES, status).withColumnRenamed(
-        "online_order_flag", "is_online"
-    )
-    lines = unique_order_lines(
-        detail.select(
-            "sales_order_id",
-            "sales_order_detail_id",
-            "product_id",
-            "order_qty",
-            "unit_price",
-            "unit_price_discount",
-        )
-    )
+    """Lines of completed orders from collapsed headers and distinct lines."""
+    orders = current.filter(F.col("status") == status).select(
+        "sales_order_id", *_HEADER_FOR_LINES
+    ).withColumnRenamed("online_order_flag", "is_online")
     prods = extract_products(product, subcategory).select(
         "product_id",
         "standard_cost",
@@ -152,44 +163,66 @@ def extract_order_details(
     )
 
 
-def extract_order_headers(
-    header: DataFrame, detail: DataFrame, status: int = COMPLETED_STATUS
-) -> DataFrame:
-    """Completed orders with their amounts and line count; line-less orders drop."""
-    cols = [*_HEADER_FOR_LINES, "sub_total", "tax_amt", "freight", "total_due"]
-    orders = completed_orders(header, cols, status)
-    line_counts = (
-        unique_order_lines(detail.select("sales_order_id", "sales_order_detail_id"))
-        .groupBy("sales_order_id")
-        .agg(F.count(F.lit(1)).alias("line_count"))
-    )
-    return orders.join(line_counts, "sales_order_id").select(
-        "sales_order_id",
-        "order_date",
-        "customer_id",
-        "territory_id",
-        F.col("online_order_flag").alias("is_online"),
-        "sub_total",
-        "tax_amt",
-        "freight",
-        "total_due",
-        "line_count",
+def headers_from(current: DataFrame, lines: DataFrame, status: int = COMPLETED_STATUS) -> DataFrame:
+    """Completed orders with a line count, from collapsed headers and lines."""
+    line_counts = lines.groupBy("sales_order_id").agg(F.count(F.lit(1)).alias("line_count"))
+    return (
+        current.filter(F.col("status") == status)
+        .join(line_counts, "sales_order_id")
+        .select(
+            "sales_order_id",
+            "order_date",
+            "customer_id",
+            "territory_id",
+            F.col("online_order_flag").alias("is_online"),
+            *_AMOUNTS,
+            "line_count",
+        )
     )
 
 
-def first_orders(header: DataFrame, status: int = COMPLETED_STATUS) -> DataFrame:
-    """Earliest completed order date per customer, dropped orders included."""
+def first_orders_from(current: DataFrame, status: int = COMPLETED_STATUS) -> DataFrame:
+    """Earliest completed order date per customer, from collapsed headers."""
     return (
-        completed_orders(header, ["customer_id", "order_date"], status)
+        current.filter(F.col("status") == status)
         .groupBy("customer_id")
         .agg(F.min("order_date").cast("date").alias("first_order_date"))
     )
 
 
-def order_date_bounds(header: DataFrame) -> DataFrame:
-    """One row: first and last order date over current headers of any status."""
-    current = current_order_headers(header, ["sales_order_id", "order_date"])
+def bounds_from(current: DataFrame) -> DataFrame:
+    """First and last order date over collapsed headers of any status."""
     return current.agg(
         F.min("order_date").cast("date").alias("min_order_date"),
         F.max("order_date").cast("date").alias("max_order_date"),
     )
+
+
+def extract_order_details(
+    header: DataFrame,
+    detail: DataFrame,
+    product: DataFrame,
+    subcategory: DataFrame,
+    status: int = COMPLETED_STATUS,
+) -> DataFrame:
+    """Lines of completed orders with header and product attributes."""
+    return details_from(current_headers(header), distinct_lines(detail), product, subcategory, status)
+
+
+def extract_order_headers(
+    header: DataFrame, detail: DataFrame, status: int = COMPLETED_STATUS
+) -> DataFrame:
+    """Completed orders with their amounts and line count; line-less orders drop."""
+    return headers_from(current_headers(header), distinct_lines(detail), status)
+
+
+def first_orders(header: DataFrame, status: int = COMPLETED_STATUS) -> DataFrame:
+    """Earliest completed order date per customer, dropped orders included."""
+    return first_orders_from(
+        current_order_headers(header, ["sales_order_id", "status", "customer_id", "order_date"]), status
+    )
+
+
+def order_date_bounds(header: DataFrame) -> DataFrame:
+    """One row: first and last order date over current headers of any status."""
+    return bounds_from(current_order_headers(header, ["sales_order_id", "order_date"]))

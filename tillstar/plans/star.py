@@ -56,29 +56,32 @@ class Star:
     def territories(self) -> DataFrame:
         return ext.extract_territories(self.t.sales_territory)
 
+    @cached_property
+    def current_headers(self) -> DataFrame:
+        """The header feed collapsed once, shared by every extract below."""
+        return ext.current_headers(self.t.sales_order_header)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return ext.distinct_lines(self.t.sales_order_detail)
+
     @cached_property
     def order_details(self) -> DataFrame:
-        return ext.extract_order_details(
-            self.t.sales_order_header,
-            self.t.sales_order_detail,
-            self.t.product,
-            self.t.product_subcategory,
-            self.status,
+        return ext.details_from(
+            self.current_headers, self.lines, self.t.product, self.t.product_subcategory, self.status
         )
 
     @cached_property
     def order_headers(self) -> DataFrame:
-        return ext.extract_order_headers(
-            self.t.sales_order_header, self.t.sales_order_detail, self.status
-        )
+        return ext.headers_from(self.current_headers, self.lines, self.status)
 
     @cached_property
     def first_orders(self) -> DataFrame:
-        return ext.first_orders(self.t.sales_order_header, self.status)
+        return ext.first_orders_from(self.current_headers, self.status)
 
     @cached_property
     def order_date_bounds(self) -> DataFrame:
-        return ext.order_date_bounds(self.t.sales_order_header)
+        return ext.bounds_from(self.current_headers)
 
     # dimensions
     @cached_property
