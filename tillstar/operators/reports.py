@@ -7,7 +7,7 @@ per partition (``TakeOrderedAndProject``), never a full sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.exact import ratio
@@ -16,13 +16,7 @@ from tillstar.functions.exact import ratio
 def _ranked(df: DataFrame, order: list, k: int) -> DataFrame:
     """Top ``k`` rows by ``order`` with ``rank`` 1..k (k rows, one task)."""
     top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(_window(order)).cast("int"))
-
-
-def _window(order: list):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*order)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def recurrence_summary(recurrence: DataFrame) -> DataFrame:

@@ -58,8 +58,10 @@ class Star:
 
     @cached_property
     def current_headers(self) -> DataFrame:
-        """The header feed collapsed once, shared by every extract below."""
-        return ext.current_headers(self.t.sales_order_header)
+        """The header feed collapsed once and checkpointed: first orders, the
+        calendar bounds and both fact extracts read it, and re-running the
+        collapse would shuffle and sort the header feed once per reader."""
+        return self._checkpointed(ext.current_headers(self.t.sales_order_header))
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -131,6 +133,11 @@ class Star:
     def rejected_fact_rows(self) -> DataFrame:
         return facts.rejected_rows(self.resolved_lines, self.resolved_orders)
 
+    def _checkpointed(self, df: DataFrame) -> DataFrame:
+        """Reliable checkpoint: written once, read by every consumer."""
+        ensure_checkpoint_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
+
     def _materialized(self, df: DataFrame) -> DataFrame:
         """Write ``df`` once to the shared checkpoint folder and read it back.
 
@@ -138,10 +145,7 @@ class Star:
         of the basket self join, scalar subqueries for totals); materialising
         them once keeps those reads from re-running the extract pipeline.
         """
-        if not self.materialize:
-            return df
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        return self._checkpointed(df) if self.materialize else df
 
     @cached_property
     def fact_sales(self) -> DataFrame:

@@ -45,17 +45,6 @@ def current_order_headers(header: DataFrame, columns: Sequence[str] | None = Non
     return latest_per_key(header, "sales_order_id", "modified_date", columns)
 
 
-def completed_orders(
-    header: DataFrame, columns: Sequence[str], status: int = 5
-) -> DataFrame:
-    """Current headers whose current status is ``status`` (5: completed)."""
-    need = list(dict.fromkeys(["sales_order_id", *columns, "status"]))
-    current = current_order_headers(header, need)
-    return current.filter(F.col("status") == status).select(
-        *dict.fromkeys(["sales_order_id", *columns])
-    )
-
-
 def unique_rows(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Drop re-sent copies: one row per key (copies are identical)."""
     keys = [key] if isinstance(key, str) else list(key)
