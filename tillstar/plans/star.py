@@ -43,6 +43,31 @@ class Star:
         self.fiscal_start_month = fiscal_start_month
         self._stored = dict(stored_dims or {})
 
+    _SOURCE_SIDE = (
+        "customers",
+        "products",
+        "territories",
+        "current_headers",
+        "lines",
+        "order_details",
+        "order_headers",
+        "first_orders",
+        "order_date_bounds",
+        "date_spine",
+        "dim_date",
+        "product_attributes",
+        "customer_attributes",
+    )
+
+    def with_stored_dims(self, stored_dims: dict[str, DataFrame]) -> Star:
+        """A star whose facts use ``stored_dims`` keys, sharing every extract
+        already built here (the header collapse is not repeated)."""
+        other = Star(self.t, self.status, self.fiscal_start_month, stored_dims, self.materialize)
+        for name in self._SOURCE_SIDE:
+            if name in self.__dict__:
+                other.__dict__[name] = self.__dict__[name]
+        return other
+
     # extracts
     @cached_property
     def customers(self) -> DataFrame:

@@ -11,23 +11,12 @@ One writer per store is assumed.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("commit_id", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("tag", T.StringType()),
-    ]
-)
-
 
 def _commit_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -42,13 +31,40 @@ class TableStore:
         self._known: dict[str, str] | None = None
 
     # -- commit log
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
-        except Exception as err:  # the log folder does not exist yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
+    #
+    # A commit record is one small JSON file, written under a hidden name and
+    # renamed into ``_commits`` (an atomic step on HDFS and local disks). The
+    # records are a few hundred bytes each, so they go straight through the
+    # session's Hadoop file system instead of a Spark job.
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(conf), jpath
+
+    def _records(self) -> list[dict]:
+        fs, folder = self._fs(f"{self.root}/_commits")
+        if not fs.exists(folder):
+            return []
+        out = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if not name.endswith(".json"):
+                continue
+            stream = fs.open(status.getPath())
+            try:
+                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+                )
+                text = []
+                line = reader.readLine()
+                while line is not None:
+                    text.append(line)
+                    line = reader.readLine()
+            finally:
+                stream.close()
+            out.extend(json.loads("\n".join(text))["entries"])
+        return out
 
     def current(self, refresh: bool = False) -> dict[str, str]:
         """``{table: location}`` of the latest committed versions.
@@ -57,24 +73,17 @@ class TableStore:
         the map up to date); ``refresh`` re-reads it.
         """
         if self._known is None or refresh:
-            log = self._log()
-            rows = (
-                []
-                if log is None
-                else log.filter(F.col("location").isNotNull())
-                .groupBy("table_name")
-                .agg(F.max_by("location", "commit_id").alias("location"))
-                .collect()
-            )
-            self._known = {r["table_name"]: r["location"] for r in rows}
+            latest: dict[str, tuple[str, str]] = {}
+            for e in self._records():
+                name, loc, cid = e.get("table_name"), e.get("location"), e["commit_id"]
+                if name and loc and (name not in latest or cid > latest[name][0]):
+                    latest[name] = (cid, loc)
+            self._known = {name: loc for name, (_, loc) in latest.items()}
         return dict(self._known)
 
     def tags(self) -> set[str]:
         """Tags of all commits (streaming jobs record their batch ids here)."""
-        log = self._log()
-        if log is None:
-            return set()
-        return {r[0] for r in log.select("tag").distinct().collect() if r[0] is not None}
+        return {e["tag"] for e in self._records() if e.get("tag")}
 
     def exists(self, name: str) -> bool:
         return name in self.current()
@@ -97,15 +106,20 @@ class TableStore:
         return loc
 
     def _record(self, entries: Iterable[tuple[str, str]], commit: str, tag: str | None) -> None:
-        rows = [(commit, name, loc, tag) for name, loc in entries]
-        if not rows:
-            rows = [(commit, None, None, tag)]
-        (
-            self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self.root}/_commits/commit={commit}")
-        )
+        rows = [
+            {"commit_id": commit, "table_name": name, "location": loc, "tag": tag}
+            for name, loc in entries
+        ] or [{"commit_id": commit, "table_name": None, "location": None, "tag": tag}]
+        body = json.dumps({"entries": rows}).encode("utf-8")
+        fs, hidden = self._fs(f"{self.root}/_commits/.{commit}.json.tmp")
+        _, final = self._fs(f"{self.root}/_commits/{commit}.json")
+        stream = fs.create(hidden, False)
+        try:
+            stream.write(bytearray(body))
+        finally:
+            stream.close()
+        if not fs.rename(hidden, final):
+            raise OSError(f"could not publish commit {commit} under {self.root}")
 
     def publish(self, tables: dict, tag: str | None = None) -> dict[str, str]:
         """Write every table, then commit them together. Returns locations.
@@ -129,10 +143,18 @@ class TableStore:
 
     def full_refresh(self, name: str, batch: DataFrame, skip_if_empty: bool = True) -> bool:
         """Replace table ``name`` with ``batch``; an empty batch keeps the
-        stored rows (when any are stored). Returns True if replaced."""
-        if skip_if_empty and self.exists(name) and batch.isEmpty():
+        stored rows (when any are stored). Returns True if replaced.
+
+        The batch is written once to its new folder and the emptiness check
+        reads that copy, so the batch's plan never runs twice.
+        """
+        self.current()
+        commit = _commit_id()
+        location = self._write(name, batch, commit)
+        if skip_if_empty and self.exists(name) and self.spark.read.parquet(location).isEmpty():
             return False
-        self.publish({name: batch})
+        self._record([(name, location)], commit, None)
+        self._known[name] = location
         return True
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:

@@ -67,9 +67,13 @@ def counts(store: TableStore, names) -> DataFrame:
     return rep.warehouse_counts({n: store.read(n) for n in names})
 
 
-def load_customer_dimension(tables: SourceTables, store: TableStore) -> None:
+def _source_star(tables: SourceTables, star: Star | None) -> Star:
+    return star if star is not None else Star(tables, materialize=False)
+
+
+def load_customer_dimension(tables: SourceTables, store: TableStore, star: Star | None = None) -> None:
     """Upsert the customer dimension (first load numbers in id order)."""
-    batch = Star(tables, materialize=False).customer_attributes
+    batch = _source_star(tables, star).customer_attributes
     store.publish({"dim_customer": _keyed(store, "dim_customer", batch, "customer_id", "customer_key")})
 
 
@@ -86,18 +90,18 @@ def refresh_customer_aggregates(store: TableStore) -> None:
     )
 
 
-def customer_load(tables: SourceTables, store: TableStore) -> DataFrame:
+def customer_load(tables: SourceTables, store: TableStore, star: Star | None = None) -> DataFrame:
     """Upsert the customer dimension, then refresh the customer aggregates."""
-    load_customer_dimension(tables, store)
+    load_customer_dimension(tables, store, star)
     refresh_customer_aggregates(store)
     return store.read("dim_customer")
 
 
-def sales_load(tables: SourceTables, store: TableStore) -> DataFrame:
+def sales_load(tables: SourceTables, store: TableStore, star: Star | None = None) -> DataFrame:
     """Dimensions, facts, rejects and the basket and margin aggregates."""
     if not store.exists("dim_customer"):
         raise MissingDimension("sales_load needs the stored customer dimension; run customer_load")
-    first = Star(tables, materialize=False)
+    first = _source_star(tables, star)
     store.publish(
         {
             "dim_date": _replace_by_key(store, "dim_date", first.dim_date, "date_key"),
@@ -110,10 +114,10 @@ def sales_load(tables: SourceTables, store: TableStore) -> DataFrame:
         }
     )
     stored = {n: store.read(n) for n in ("dim_customer", "dim_territory", "dim_product")}
-    star = Star(tables, stored_dims=stored, materialize=False)
-    store.full_refresh("fact_sales", star.fact_sales)
-    store.full_refresh("fact_orders", star.fact_orders)
-    store.publish({"rejected_fact_rows": star.rejected_fact_rows})
+    keyed = first.with_stored_dims(stored)
+    store.full_refresh("fact_sales", keyed.fact_sales)
+    store.full_refresh("fact_orders", keyed.fact_orders)
+    store.publish({"rejected_fact_rows": keyed.rejected_fact_rows})
     lines = store.read("fact_sales")
     store.refresh_group(
         {"market_basket": agg.market_basket(lines), "product_margin": agg.product_margin(lines)}
@@ -135,8 +139,9 @@ def sales_load(tables: SourceTables, store: TableStore) -> DataFrame:
 
 def build_warehouse(tables: SourceTables, store: TableStore) -> DataFrame:
     """All ten warehouse tables; rerunning keeps every surrogate key."""
-    load_customer_dimension(tables, store)
-    sales_load(tables, store)
+    star = Star(tables, materialize=False)
+    load_customer_dimension(tables, store, star)
+    sales_load(tables, store, star)
     refresh_customer_aggregates(store)
     return counts(store, WAREHOUSE_TABLES)
 
