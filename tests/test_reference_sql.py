@@ -12,6 +12,7 @@ from tests.conftest import sample
 from tests.oracle import assert_same, duck, rows_of
 from tillstar.operators import quality_sql, rentals_sql, star_sql
 from tillstar.plans import jobs
+from tillstar.streaming import order_intake
 
 CASES = [
     (jobs.top_films_per_category, rentals_sql.TOP_FILMS_PER_CATEGORY_SQL),
@@ -61,6 +62,13 @@ CASES = [
     (jobs.film_check_violations, quality_sql.FILM_CHECK_VIOLATIONS_SQL),
     (jobs.apply_line_defaults, quality_sql.APPLY_LINE_DEFAULTS_SQL),
     (jobs.typed_source_scan, quality_sql.TYPED_SOURCE_SCAN_SQL),
+    (jobs.validate_order_lines, quality_sql.VALIDATE_ORDER_LINES_SQL),
+    (jobs.conform_order_headers, quality_sql.CONFORM_ORDER_HEADERS_SQL),
+    (jobs.daily_order_intake_stream, order_intake.DAILY_ORDER_INTAKE_SQL),
+    (jobs.customer_load, star_sql.DIM_CUSTOMER_SQL),
+    (jobs.build_warehouse, star_sql.BUILD_WAREHOUSE_SQL),
+    (jobs.sales_load, star_sql.SALES_LOAD_SQL),
+    (jobs.aggregate_refresh, star_sql.AGGREGATE_REFRESH_SQL),
 ]
 
 

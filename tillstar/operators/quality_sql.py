@@ -67,3 +67,61 @@ FROM u
 """
 
 TYPED_SOURCE_SCAN_SQL = "SELECT * FROM sales_order_header"
+
+VALIDATE_ORDER_LINES_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY sales_order_id ORDER BY modified_date DESC) AS rn
+    FROM sales_order_header) WHERE rn = 1),
+lines AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY sales_order_detail_id) AS rn FROM sales_order_detail)
+  WHERE rn = 1),
+d AS (
+  SELECT l.sales_order_id, l.sales_order_detail_id, h.order_date, h.customer_id,
+         h.online_order_flag AS is_online, l.product_id, l.order_qty, l.unit_price,
+         l.unit_price_discount, p.standard_cost, p.list_price
+  FROM lines l JOIN cur h ON h.sales_order_id = l.sales_order_id AND h.status = 5
+  JOIN product p ON p.product_id = l.product_id),
+r AS (
+  SELECT sales_order_id, sales_order_detail_id, list_filter([
+    CASE WHEN order_qty <= 0 THEN 'order_qty_not_positive' END,
+    CASE WHEN unit_price < 0 THEN 'unit_price_negative' END,
+    CASE WHEN standard_cost < 0 THEN 'standard_cost_negative' END,
+    CASE WHEN sales_order_id IS NULL THEN 'missing_sales_order_id' END,
+    CASE WHEN sales_order_detail_id IS NULL THEN 'missing_sales_order_detail_id' END,
+    CASE WHEN order_date IS NULL THEN 'missing_order_date' END,
+    CASE WHEN customer_id IS NULL THEN 'missing_customer_id' END,
+    CASE WHEN product_id IS NULL THEN 'missing_product_id' END,
+    CASE WHEN order_qty IS NULL THEN 'missing_order_qty' END,
+    CASE WHEN unit_price IS NULL THEN 'missing_unit_price' END,
+    CASE WHEN unit_price_discount IS NULL THEN 'missing_unit_price_discount' END,
+    CASE WHEN standard_cost IS NULL THEN 'missing_standard_cost' END,
+    CASE WHEN list_price IS NULL THEN 'missing_list_price' END,
+    CASE WHEN is_online IS NULL THEN 'missing_is_online' END], lambda x: x IS NOT NULL) AS reasons
+  FROM d)
+SELECT sales_order_id, sales_order_detail_id, len(reasons) = 0 AS is_valid, reasons FROM r
+"""
+
+_HEADER_REQUIRED = (
+    "revision_number", "order_date", "due_date", "status", "online_order_flag", "customer_id",
+    "sub_total", "tax_amt", "freight", "total_due", "modified_date",
+)
+
+CONFORM_ORDER_HEADERS_SQL = (
+    """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY sales_order_id ORDER BY modified_date DESC) AS rn
+    FROM sales_order_header) WHERE rn = 1),
+r AS (
+  SELECT sales_order_id, list_filter(["""
+    + ",\n    ".join(f"CASE WHEN {c} IS NULL THEN 'missing_{c}' END" for c in _HEADER_REQUIRED)
+    + """,
+    CASE WHEN length(purchase_order_number) > 25 THEN 'too_long_purchase_order_number' END,
+    CASE WHEN length(account_number) > 15 THEN 'too_long_account_number' END,
+    CASE WHEN length(comment) > 128 THEN 'too_long_comment' END], lambda x: x IS NOT NULL) AS reasons
+  FROM cur)
+SELECT sales_order_id, len(reasons) = 0 AS is_valid, reasons FROM r
+"""
+)

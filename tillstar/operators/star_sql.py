@@ -397,3 +397,27 @@ FROM directed d JOIN item_n a ON a.product_key = d.antecedent_key
 JOIN item_n c ON c.product_key = d.consequent_key
 """
 )
+
+_LOADED = """
+SELECT 'dim_customer' AS table_name, count(*) AS row_count FROM d_customer
+UNION ALL SELECT 'dim_date', count(*) FROM d_date
+UNION ALL SELECT 'dim_territory', count(*) FROM d_territory
+UNION ALL SELECT 'dim_product', count(*) FROM d_product
+UNION ALL SELECT 'fact_sales', count(*) FROM f_sales
+UNION ALL SELECT 'fact_orders', count(*) FROM f_orders
+UNION ALL SELECT 'market_basket', count(*) FROM market_basket
+UNION ALL SELECT 'product_margin', count(*) FROM product_margin
+UNION ALL SELECT 'cohort_retention', count(*) FROM cohort_retention
+UNION ALL SELECT 'customer_recurrence', count(*) FROM customer_recurrence
+"""
+
+BUILD_WAREHOUSE_SQL = _with(_LOADED)
+SALES_LOAD_SQL = _with(
+    "SELECT * FROM (" + _LOADED + ") WHERE table_name NOT IN "
+    "('dim_customer', 'cohort_retention', 'customer_recurrence') "
+    "UNION ALL SELECT 'rejected_fact_rows', count(*) FROM (" + REJECTED_FACT_ROWS_SQL[len("WITH") + len(BASE):] + ")"
+)
+AGGREGATE_REFRESH_SQL = _with(
+    "SELECT * FROM (" + _LOADED + ") WHERE table_name IN "
+    "('market_basket', 'product_margin', 'cohort_retention', 'customer_recurrence')"
+)

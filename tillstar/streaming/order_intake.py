@@ -71,3 +71,20 @@ def start(
 
 def result(store: TableStore) -> DataFrame:
     return store.read("daily_intake")
+
+
+# Reference SQL (DuckDB dialect): the final intake over the whole feed.
+DAILY_ORDER_INTAKE_SQL = """
+WITH first AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT sales_order_id, order_date, territory_id, total_due, modified_date,
+           row_number() OVER (PARTITION BY sales_order_id ORDER BY modified_date) AS rn
+    FROM sales_order_header) WHERE rn = 1),
+flagged AS (
+  SELECT *, modified_date < date_trunc('day', order_date) + INTERVAL 10 DAY AS on_time FROM first)
+SELECT CAST(order_date AS DATE) AS order_day, territory_id,
+       count(*) FILTER (WHERE on_time) AS orders,
+       count(*) FILTER (WHERE NOT on_time) AS late_orders,
+       CAST(coalesce(sum(total_due) FILTER (WHERE on_time), 0) AS DECIMAL(19,4)) AS order_value
+FROM flagged GROUP BY 1, 2
+"""
