@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 from decimal import Decimal
 
 import pyarrow as pa
@@ -13,7 +14,6 @@ import pytest
 from tests.conftest import sample
 from tillstar.operators import rentals
 from tillstar.plans.star import Star
-from tillstar.plans.store import TableStore
 from tillstar.sources.feeds import current_order_headers
 from tillstar.sources.typed_scan import SchemaMismatch, SourceTables, read_table
 from tillstar.streaming import order_fact, order_intake, rental_top_films
@@ -66,12 +66,12 @@ def test_rental_stream_survives_restart(spark, workdir):
     os.makedirs(feed_dir)
     names = sorted(os.listdir(os.path.join(workdir, "all")))
     tables = SourceTables(spark, folder)
-    store = TableStore(spark, os.path.join(workdir, "tables"))
+    log = os.path.join(workdir, "log")
     checkpoint = os.path.join(workdir, "checkpoint")
 
     def run():
         feed = read_feed(spark, feed_dir, "rental", max_files_per_trigger=2)
-        run_to_end(rental_top_films.start(feed, tables.film, tables.film_category, store, checkpoint))
+        run_to_end(rental_top_films.start(feed, log, checkpoint))
 
     for name in names[:3]:
         os.rename(os.path.join(workdir, "all", name), os.path.join(feed_dir, name))
@@ -82,7 +82,8 @@ def test_rental_stream_survives_restart(spark, workdir):
     pq.write_table(pq.read_table(os.path.join(feed_dir, names[0])).slice(0, 50), os.path.join(feed_dir, "late-copy.parquet"))
     run()
     want = rentals.top_films_per_category(tables.film, tables.film_category, tables.rental)
-    assert sorted(map(tuple, rental_top_films.result(store).collect())) == sorted(map(tuple, want.collect()))
+    got = rental_top_films.result(spark, log, tables.film, tables.film_category)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_order_stream_applies_late_versions(spark, workdir):
@@ -91,7 +92,7 @@ def test_order_stream_applies_late_versions(spark, workdir):
     star = Star(tables)
     _split_copy(folder, os.path.join(workdir, "h"), "sales_order_header", 4)
     _split_copy(folder, os.path.join(workdir, "l"), "sales_order_detail", 3)
-    store = TableStore(spark, os.path.join(workdir, "tables"))
+    log = os.path.join(workdir, "log")
     checkpoint = os.path.join(workdir, "checkpoint")
 
     def run():
@@ -99,12 +100,13 @@ def test_order_stream_applies_late_versions(spark, workdir):
             read_feed(spark, os.path.join(workdir, "h"), "sales_order_header", max_files_per_trigger=1),
             read_feed(spark, os.path.join(workdir, "l"), "sales_order_detail", max_files_per_trigger=1),
             tables.product, tables.product_subcategory,
-            star.dim_customer, star.dim_territory, star.dim_product, store, checkpoint,
+            star.dim_customer, star.dim_territory, star.dim_product, log, checkpoint,
         )
         run_to_end(q)
 
     run()
-    assert sorted(map(tuple, order_fact.result(store).collect())) == sorted(map(tuple, star.fact_sales.collect()))
+    got = order_fact.result(spark, log)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, star.fact_sales.collect()))
     # a late version cancels a completed order: its lines must leave the fact
     victim = star.fact_sales.select("sales_order_id").first()[0]
     header = spark.read.parquet(os.path.join(folder, "sales_order_header.parquet"))
@@ -119,11 +121,33 @@ def test_order_stream_applies_late_versions(spark, workdir):
         coerce_timestamps="us",
     )
     run()
-    left = order_fact.result(store)
+    left = order_fact.result(spark, log)
     assert left.filter(f"sales_order_id = {victim}").count() == 0
     assert left.count() == star.fact_sales.filter(f"sales_order_id != {victim}").count()
 
 
+def test_intake_stream_survives_restart(spark, workdir):
+    folder = sample("sf0.01")
+    _split_copy(folder, os.path.join(workdir, "all"), "sales_order_header", 5)
+    feed_dir = os.path.join(workdir, "feed")
+    os.makedirs(feed_dir)
+    names = sorted(os.listdir(os.path.join(workdir, "all")))
+    log, checkpoint = os.path.join(workdir, "log"), os.path.join(workdir, "checkpoint")
+
+    def run():
+        feed = read_feed(spark, feed_dir, "sales_order_header", max_files_per_trigger=1)
+        run_to_end(order_intake.start(feed, log, checkpoint))
+
+    for group in (names[:2], names[2:]):
+        for name in group:
+            os.rename(os.path.join(workdir, "all", name), os.path.join(feed_dir, name))
+        run()
+    header = SourceTables(spark, folder).sales_order_header
+    want = order_intake.daily_intake(order_intake.first_versions(header))
+    got = order_intake.result(spark, log)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
 def test_daily_intake_counts_first_versions(spark, workdir):
     rows = [
         # made-up feed: order 1 on time, re-sent later; order 2 late; order 3 without territory

@@ -99,12 +99,13 @@ FACT_SALES_COLUMNS = [
 ]
 
 
-def fact_sales(resolved_lines: DataFrame) -> DataFrame:
-    """Line-grain fact from resolved order lines.
+def sales_rows(resolved_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fact columns for every resolved line, rejected ones included.
 
     Amounts are exact until storage: totals, cost and margin round half away
     from zero to 4 places; the margin percentage is computed from the
-    unrounded amounts and rounds half to even.
+    unrounded amounts and rounds half to even. ``keep`` carries extra input
+    columns through (``reason`` is always kept).
     """
     a = line_amounts(
         F.col("order_qty"), F.col("unit_price"), F.col("unit_price_discount"), F.col("standard_cost")
@@ -113,7 +114,7 @@ def fact_sales(resolved_lines: DataFrame) -> DataFrame:
         a["total"] > 0,
         ratio(a["margin"], a["total"], places=4, factor=100, scale=8, half_even=True),
     ).otherwise(F.lit(0))
-    return resolved_lines.filter(F.col("reason").isNull()).select(
+    return resolved_lines.select(
         "sales_order_id",
         "sales_order_detail_id",
         cal.date_key(F.col("order_date")).alias("date_key"),
@@ -129,9 +130,17 @@ def fact_sales(resolved_lines: DataFrame) -> DataFrame:
         round_money(a["margin"]).alias("gross_margin"),
         pct.cast("decimal(19,4)").alias("gross_margin_pct"),
         F.coalesce(F.col("is_online"), F.lit(False)).alias("is_online"),
+        "reason",
+        *keep,
     )
 
 
+def fact_sales(resolved_lines: DataFrame) -> DataFrame:
+    """Line-grain fact: resolved lines only, with exact amounts."""
+    kept = resolved_lines.filter(F.col("reason").isNull())
+    return sales_rows(kept).select(*FACT_SALES_COLUMNS)
+
+
 def order_sequence(resolved_orders: DataFrame) -> DataFrame:
     """Number each customer's loaded orders 1, 2, ... by order time, then id."""
     kept = resolved_orders.filter(F.col("reason").isNull()).select(

@@ -176,25 +176,25 @@ def aggregate_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------- streaming
 
 
-def _stream_dirs(spark: SparkSession, label: str) -> tuple[TableStore, str]:
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
     base = fresh_dir(spark, label)
-    return TableStore(spark, f"{base}/tables"), f"{base}/checkpoint"
+    return f"{base}/log", f"{base}/checkpoint"
 
 
 def rental_stream_top_films(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the rental extract to its end; top films per category."""
     t = _src(spark, source_dir)
-    store, checkpoint = _stream_dirs(spark, "rental-stream")
+    log, checkpoint = _stream_dirs(spark, "rental-stream")
     feed = read_feed(spark, source_dir, "rental", "rental.parquet")
-    run_to_end(rental_top_films.start(feed, t.film, t.film_category, store, checkpoint))
-    return rental_top_films.result(store)
+    run_to_end(rental_top_films.start(feed, log, checkpoint))
+    return rental_top_films.result(spark, log, t.film, t.film_category)
 
 
 def order_stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream both order feeds to their end; the maintained sales fact."""
     t = _src(spark, source_dir)
     star = Star(t)
-    store, checkpoint = _stream_dirs(spark, "order-stream")
+    log, checkpoint = _stream_dirs(spark, "order-stream")
     query = order_fact.start(
         read_feed(spark, source_dir, "sales_order_header", "sales_order_header.parquet"),
         read_feed(spark, source_dir, "sales_order_detail", "sales_order_detail.parquet"),
@@ -203,19 +203,19 @@ def order_stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
         star.dim_customer,
         star.dim_territory,
         star.dim_product,
-        store,
+        log,
         checkpoint,
     )
     run_to_end(query)
-    return order_fact.result(store)
+    return order_fact.result(spark, log)
 
 
 def daily_order_intake_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the header feed to its end; daily intake per territory."""
-    store, checkpoint = _stream_dirs(spark, "intake-stream")
+    log, checkpoint = _stream_dirs(spark, "intake-stream")
     feed = read_feed(spark, source_dir, "sales_order_header", "sales_order_header.parquet")
-    run_to_end(order_intake.start(feed, store, checkpoint))
-    return order_intake.result(store)
+    run_to_end(order_intake.start(feed, log, checkpoint))
+    return order_intake.result(spark, log)
 
 
 # ----------------------------------------------------------------- quality

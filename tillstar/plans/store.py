@@ -81,10 +81,6 @@ class TableStore:
             self._known = {name: loc for name, (_, loc) in latest.items()}
         return dict(self._known)
 
-    def tags(self) -> set[str]:
-        """Tags of all commits (streaming jobs record their batch ids here)."""
-        return {e["tag"] for e in self._records() if e.get("tag")}
-
     def exists(self, name: str) -> bool:
         return name in self.current()
 
@@ -157,12 +153,6 @@ class TableStore:
         self._known[name] = location
         return True
 
-    def stage(self, df: DataFrame, label: str) -> DataFrame:
-        """Write ``df`` to a new uncommitted folder and read it back."""
-        loc = f"{self.root}/_staging/{label}-{_commit_id()}"
-        df.write.mode("errorifexists").parquet(loc)
-        return self.spark.read.parquet(loc)
-
     def refresh_group(self, tables: dict[str, DataFrame]) -> dict[str, str]:
         """Recompute a group of tables and publish all of them or none."""
         return self.publish(tables)

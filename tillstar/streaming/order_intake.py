@@ -3,19 +3,30 @@
 Each order counts once, by its first-arriving version (smallest
 ``modified_date``). Spark's state store keeps that version per order, so
 re-sent copies and later versions change nothing, while a version that
-arrives late but is older than the one seen replaces it. A version is on
-time when it arrived within ``late_after_days`` of its order day; late
-orders are counted apart and add no value.
+arrives late but is older than the one seen replaces it; each micro-batch
+appends the orders whose first version changed to a change log. A version
+is on time when it arrived within ``late_after_days`` of its order day;
+late orders are counted apart and add no value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.plans.store import TableStore
-from tillstar.streaming.common import idempotent_batches, upsert_latest
+from tillstar.streaming.common import append_changes, latest_per_key, start_query
+
+FIRST_SCHEMA = T.StructType(
+    [
+        T.StructField("sales_order_id", T.LongType()),
+        T.StructField("order_date", T.TimestampNTZType()),
+        T.StructField("territory_id", T.LongType()),
+        T.StructField("total_due", T.DecimalType(19, 4)),
+        T.StructField("modified_date", T.TimestampNTZType()),
+    ]
+)
 
 
 def first_versions(headers: DataFrame) -> DataFrame:
@@ -42,35 +53,16 @@ def daily_intake(first: DataFrame, late_after_days: int = 10) -> DataFrame:
     )
 
 
-def start(
-    headers: DataFrame,
-    store: TableStore,
-    checkpoint: str,
-    late_after_days: int = 10,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start the query; results land in ``store`` as ``daily_intake``."""
-
-    def handle(batch: DataFrame, tag: str) -> dict[str, DataFrame]:
-        merged = upsert_latest(store.read_or_none("first_versions"), batch, "sales_order_id")
-        return {
-            "first_versions": merged,
-            "daily_intake": lambda w: daily_intake(w["first_versions"], late_after_days),
-        }
-
-    writer = (
-        first_versions(headers.select("sales_order_id", "order_date", "territory_id", "total_due", "modified_date"))
-        .writeStream.outputMode("update")
-        .foreachBatch(idempotent_batches(store, handle))
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def start(headers: DataFrame, log: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start tracking first versions; changes are appended under ``log``."""
+    cols = headers.select(*FIRST_SCHEMA.fieldNames())
+    writer = first_versions(cols).writeStream.outputMode("update").foreachBatch(append_changes(log))
+    return start_query(writer, checkpoint, available_now)
 
 
-def result(store: TableStore) -> DataFrame:
-    return store.read("daily_intake")
+def result(spark: SparkSession, log: str, late_after_days: int = 10) -> DataFrame:
+    """Intake per order day and territory over everything streamed so far."""
+    return daily_intake(latest_per_key(spark, log, "sales_order_id", FIRST_SCHEMA), late_after_days)
 
 
 # Reference SQL (DuckDB dialect): the final intake over the whole feed.

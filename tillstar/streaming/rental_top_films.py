@@ -1,55 +1,42 @@
 """Most-rented film per category, kept current while rentals stream in.
 
 Spark's state store drops repeated ``rental_id`` values (however late) and
-keeps a running count per film; each micro-batch upserts the changed film
-counts into a stored table and recomputes the top films per category from
-it. The per-category top is a grouped maximum joined back, so ties are kept.
+keeps a running count per film; each micro-batch appends the films whose
+count changed to a change log. The current top films per category are the
+latest count of every film, ranked with a grouped maximum joined back, so
+ties are kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators.rentals import top_films_from_counts
-from tillstar.plans.store import TableStore
-from tillstar.streaming.common import idempotent_batches, upsert_latest
-
-
-def start(
-    rentals: DataFrame,
-    film: DataFrame,
-    film_category: DataFrame,
-    store: TableStore,
-    checkpoint: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start the query; results land in ``store`` as ``top_films``."""
+from tillstar.streaming.common import append_changes, latest_per_key, start_query
+
+COUNTS_SCHEMA = T.StructType(
+    [T.StructField("film_id", T.LongType()), T.StructField("rental_count", T.LongType())]
+)
+
+
+def start(rentals: DataFrame, log: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start counting; changed film counts are appended under ``log``."""
     counts = (
         rentals.select("rental_id", "film_id")
         .dropDuplicates(["rental_id"])
         .groupBy("film_id")
         .agg(F.count(F.lit(1)).alias("rental_count"))
     )
-
-    def handle(batch: DataFrame, tag: str) -> dict[str, DataFrame]:
-        merged = upsert_latest(store.read_or_none("film_counts"), batch, "film_id")
-        return {
-            "film_counts": merged,
-            "top_films": lambda w: top_films_from_counts(w["film_counts"], film, film_category),
-        }
-
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(idempotent_batches(store, handle))
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    writer = counts.writeStream.outputMode("update").foreachBatch(append_changes(log))
+    return start_query(writer, checkpoint, available_now)
 
 
-def result(store: TableStore) -> DataFrame:
+def result(spark: SparkSession, log: str, film: DataFrame, film_category: DataFrame) -> DataFrame:
     """The current top films per category, sorted by category name."""
-    return store.read("top_films").orderBy("category_name", "category_id", "film_id")
+    counts = latest_per_key(spark, log, "film_id", COUNTS_SCHEMA)
+    return top_films_from_counts(counts, film, film_category).orderBy(
+        "category_name", "category_id", "film_id"
+    )
