@@ -64,6 +64,7 @@ CASES = [
     (jobs.typed_source_scan, quality_sql.TYPED_SOURCE_SCAN_SQL),
     (jobs.validate_order_lines, quality_sql.VALIDATE_ORDER_LINES_SQL),
     (jobs.conform_order_headers, quality_sql.CONFORM_ORDER_HEADERS_SQL),
+    (jobs.order_feed_ingest, quality_sql.ORDER_FEED_INGEST_SQL),
     (jobs.daily_order_intake_stream, order_intake.DAILY_ORDER_INTAKE_SQL),
     (jobs.customer_load, star_sql.DIM_CUSTOMER_SQL),
     (jobs.build_warehouse, star_sql.BUILD_WAREHOUSE_SQL),

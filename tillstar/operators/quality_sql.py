@@ -125,3 +125,30 @@ r AS (
 SELECT sales_order_id, len(reasons) = 0 AS is_valid, reasons FROM r
 """
 )
+
+ORDER_FEED_INGEST_SQL = (
+    "WITH v AS ("
+    + VALIDATE_ORDER_LINES_SQL
+    + """),
+h AS ("""
+    + CONFORM_ORDER_HEADERS_SQL
+    + """),
+cur_ids AS (SELECT DISTINCT sales_order_id FROM sales_order_header),
+lines AS (SELECT DISTINCT ON (sales_order_detail_id) * FROM sales_order_detail),
+l AS (
+  SELECT lines.sales_order_detail_id,
+         coalesce(v.is_valid, true) AND lines.sales_order_id IN (SELECT sales_order_id FROM cur_ids) AS good
+  FROM lines LEFT JOIN v ON v.sales_order_detail_id = lines.sales_order_detail_id)
+SELECT 'sales_order_header' AS table_name,
+       (SELECT count(*) FROM sales_order_header) AS rows_read,
+       (SELECT count(*) FROM h WHERE is_valid) AS rows_staged,
+       (SELECT count(*) FROM h WHERE NOT is_valid) AS rows_quarantined,
+       (SELECT count(*) FROM sales_order_header) - (SELECT count(*) FROM h) AS rows_collapsed
+UNION ALL
+SELECT 'sales_order_detail',
+       (SELECT count(*) FROM sales_order_detail),
+       (SELECT count(*) FROM l WHERE good),
+       (SELECT count(*) FROM l WHERE NOT good),
+       (SELECT count(*) FROM sales_order_detail) - (SELECT count(*) FROM l)
+"""
+)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators import extracts as ext
 from tillstar.operators import quality
 from tillstar.plans.store import TableStore
 from tillstar.schemas import HEADER_REQUIRED, HEADER_TEXT_LIMITS, SOURCE_SCHEMAS
@@ -28,31 +29,31 @@ def check_headers(header: DataFrame) -> DataFrame:
     return quality.split_by_rules(current, rules)
 
 
-def check_lines(detail: DataFrame, header: DataFrame, product: DataFrame) -> DataFrame:
+def check_lines(detail: DataFrame, header: DataFrame, product: DataFrame, subcategory: DataFrame) -> DataFrame:
     """Distinct lines with ``is_valid`` and ``reasons``.
 
-    The line rules need the header's date, customer and online flag and the
-    product's cost and list price; a line whose order has no current header
-    breaks ``missing_order_header`` as well.
+    The line rules judge the lines of completed orders with a known product
+    (the lines the warehouse would load); a line also fails,
+    with ``missing_order_header``, when its order has no current header.
+    Other lines (open orders, unknown products) pass: loading drops them.
     """
-    current = current_order_headers(
-        header, ["sales_order_id", "order_date", "customer_id", "online_order_flag"]
-    ).select(
-        "sales_order_id",
-        "order_date",
-        "customer_id",
-        F.col("online_order_flag").alias("is_online"),
-        F.lit(True).alias("_has_header"),
-    )
+    current = ext.current_headers(header)
     lines = unique_order_lines(detail)
-    enriched = lines.join(current, "sales_order_id", "left").join(
-        product.select("product_id", "standard_cost", "list_price"), "product_id", "left"
+    judged = ext.details_from(current, ext.distinct_lines(detail), product, subcategory)
+    verdicts = quality.split_by_rules(judged, quality.order_line_rules(judged)).select(
+        "sales_order_detail_id", F.col("reasons").alias("_rule_reasons")
+    )
+    known = current.select("sales_order_id", F.lit(True).alias("_has_header"))
+    checked = lines.join(verdicts, "sales_order_detail_id", "left").join(known, "sales_order_id", "left")
+    reasons = F.concat(
+        F.coalesce(F.col("_rule_reasons"), F.array().cast("array<string>")),
+        F.when(F.col("_has_header").isNull(), F.array(F.lit("missing_order_header"))).otherwise(
+            F.array().cast("array<string>")
+        ),
+    )
+    return checked.select(*lines.columns, reasons.alias("reasons")).withColumn(
+        "is_valid", F.size("reasons") == 0
     )
-    rules = quality.order_line_rules(enriched) + [
-        ("missing_order_header", F.col("_has_header").isNull())
-    ]
-    checked = quality.split_by_rules(enriched, rules)
-    return checked.select(*lines.columns, "is_valid", "reasons")
 
 
 def order_feed_ingest(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
@@ -60,8 +61,9 @@ def order_feed_ingest(spark: SparkSession, source_dir: str, store: TableStore) -
     header = read_table(spark, source_dir, "sales_order_header")
     detail = read_table(spark, source_dir, "sales_order_detail")
     product = read_table(spark, source_dir, "product")
+    subcategory = read_table(spark, source_dir, "product_subcategory")
     heads = check_headers(header)
-    lines = check_lines(detail, header, product)
+    lines = check_lines(detail, header, product, subcategory)
     store.publish(
         {
             "staged_order_header": heads.filter("is_valid").drop("is_valid", "reasons"),
