@@ -32,19 +32,19 @@ def check_headers(header: DataFrame) -> DataFrame:
 def check_lines(detail: DataFrame, header: DataFrame, product: DataFrame, subcategory: DataFrame) -> DataFrame:
     """Distinct lines with ``is_valid`` and ``reasons``.
 
-    The line rules judge the lines of completed orders with a known product
+    The line rules apply to the lines of completed orders with a known product
     (the lines the warehouse would load); a line also fails,
     with ``missing_order_header``, when its order has no current header.
     Other lines (open orders, unknown products) pass: loading drops them.
     """
     current = ext.current_headers(header)
     lines = unique_order_lines(detail)
-    judged = ext.details_from(current, ext.distinct_lines(detail), product, subcategory)
-    verdicts = quality.split_by_rules(judged, quality.order_line_rules(judged)).select(
+    loadable = ext.details_from(current, ext.distinct_lines(detail), product, subcategory)
+    rule_checks = quality.split_by_rules(loadable, quality.order_line_rules(loadable)).select(
         "sales_order_detail_id", F.col("reasons").alias("_rule_reasons")
     )
     known = current.select("sales_order_id", F.lit(True).alias("_has_header"))
-    checked = lines.join(verdicts, "sales_order_detail_id", "left").join(known, "sales_order_id", "left")
+    checked = lines.join(rule_checks, "sales_order_detail_id", "left").join(known, "sales_order_id", "left")
     reasons = F.concat(
         F.coalesce(F.col("_rule_reasons"), F.array().cast("array<string>")),
         F.when(F.col("_has_header").isNull(), F.array(F.lit("missing_order_header"))).otherwise(
