@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 def _commit_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -29,6 +30,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._known: dict[str, str] | None = None
+        self._schemas: dict[str, str] = {}
 
     # -- commit log
     #
@@ -73,14 +75,24 @@ class TableStore:
         the map up to date); ``refresh`` re-reads it.
         """
         if self._known is None or refresh:
-            latest: dict[str, tuple[str, str]] = {}
+            latest: dict[str, tuple[str, str, str | None]] = {}
             for e in self._records():
                 name, loc, cid = e.get("table_name"), e.get("location"), e["commit_id"]
                 if name and loc and (name not in latest or cid > latest[name][0]):
-                    latest[name] = (cid, loc)
-            self._known = {name: loc for name, (_, loc) in latest.items()}
+                    latest[name] = (cid, loc, e.get("schema"))
+            self._known = {name: loc for name, (_, loc, _) in latest.items()}
+            self._schemas = {loc: schema for _, loc, schema in latest.values() if schema}
         return dict(self._known)
 
+    def _load(self, location: str) -> DataFrame:
+        """Read a stored version, with its recorded schema when there is one
+        (which spares Spark a job to infer it from the files)."""
+        schema = self._schemas.get(location)
+        reader = self.spark.read
+        if schema:
+            reader = reader.schema(T.StructType.fromJson(json.loads(schema)))
+        return reader.parquet(location)
+
     def exists(self, name: str) -> bool:
         return name in self.current()
 
@@ -89,21 +101,28 @@ class TableStore:
         loc = self.current().get(name)
         if loc is None:
             raise KeyError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(loc)
+        return self._load(loc)
 
     def read_or_none(self, name: str) -> DataFrame | None:
         loc = self.current().get(name)
-        return None if loc is None else self.spark.read.parquet(loc)
+        return None if loc is None else self._load(loc)
 
     # -- writes
     def _write(self, name: str, df: DataFrame, commit: str) -> str:
         loc = f"{self.root}/{name}/v={commit}"
         df.write.mode("errorifexists").parquet(loc)
+        self._schemas[loc] = df.schema.json()
         return loc
 
     def _record(self, entries: Iterable[tuple[str, str]], commit: str, tag: str | None) -> None:
         rows = [
-            {"commit_id": commit, "table_name": name, "location": loc, "tag": tag}
+            {
+                "commit_id": commit,
+                "table_name": name,
+                "location": loc,
+                "schema": self._schemas.get(loc),
+                "tag": tag,
+            }
             for name, loc in entries
         ] or [{"commit_id": commit, "table_name": None, "location": None, "tag": tag}]
         body = json.dumps({"entries": rows}).encode("utf-8")
@@ -129,10 +148,12 @@ class TableStore:
         commit = _commit_id()
         locations: dict[str, str] = {}
         written: dict[str, DataFrame] = {}
-        for name, value in tables.items():
+        items = list(tables.items())
+        for i, (name, value) in enumerate(items):
             df = value(written) if callable(value) else value
             locations[name] = self._write(name, df, commit)
-            written[name] = self.spark.read.parquet(locations[name])
+            if any(callable(v) for _, v in items[i + 1 :]):
+                written[name] = self._load(locations[name])
         self._record(locations.items(), commit, tag)
         self._known.update(locations)
         return locations
@@ -147,7 +168,7 @@ class TableStore:
         self.current()
         commit = _commit_id()
         location = self._write(name, batch, commit)
-        if skip_if_empty and self.exists(name) and self.spark.read.parquet(location).isEmpty():
+        if skip_if_empty and self.exists(name) and self._load(location).isEmpty():
             return False
         self._record([(name, location)], commit, None)
         self._known[name] = location
@@ -162,7 +183,7 @@ class TableStore:
         current = self.current()
         chosen = list(names) if names is not None else sorted(current)
         for name in chosen:
-            self.spark.read.parquet(current[name]).createOrReplaceTempView(name)
+            self._load(current[name]).createOrReplaceTempView(name)
         return chosen
 
     def sql(self, query: str, params: dict | None = None) -> DataFrame:
