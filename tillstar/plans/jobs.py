@@ -35,36 +35,43 @@ def _src(spark: SparkSession, source_dir: str) -> SourceTables:
 
 
 def top_films_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most-rented film per category, ties kept."""
     t = _src(spark, source_dir)
     return rentals.top_films_per_category(t.film, t.film_category, t.rental)
 
 
 def films_above_category_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Films rented more than the mean film of their category."""
     t = _src(spark, source_dir)
     return rentals.films_above_category_average(t.film, t.film_category, t.rental)
 
 
 def average_customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean payment total over renters who paid."""
     t = _src(spark, source_dir)
     return rentals.average_customer_spend(t.renter, t.payment)
 
 
 def above_average_spenders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Renters whose payment total is above the mean."""
     t = _src(spark, source_dir)
     return rentals.above_average_spenders(t.renter, t.payment)
 
 
 def lapsed_renters(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:
+    """Renters with a rental in the first quarter of ``year`` and none in the second."""
     t = _src(spark, source_dir)
     return rentals.lapsed_renters(t.renter, t.rental, year)
 
 
 def lapsed_renters_all_quarters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Renters active in each quarter and absent the next."""
     t = _src(spark, source_dir)
     return rentals.lapsed_renters_all_quarters(t.renter, t.rental)
 
 
 def rental_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row summary of the rental shop."""
     t = _src(spark, source_dir)
     return rentals.rental_stats(t.film, t.renter, t.rental, t.payment, t.film_category)
 
@@ -326,34 +333,42 @@ def warehouse_sql(spark: SparkSession, source_dir: str, status: int = 5) -> Data
 
 
 def frequent_itemsets(spark: SparkSession, source_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Product sets in at least ``min_support`` of the orders."""
     return mining.frequent_itemsets(_star(spark, source_dir).fact_sales, min_support)
 
 
 def pair_association_rules(spark: SparkSession, source_dir: str, min_count: int = 5) -> DataFrame:
+    """Directed pair rules with confidence and lift."""
     return mining.pair_association_rules(_star(spark, source_dir).fact_sales, min_count)
 
 
 def approx_market_basket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequent product pairs, expanding only frequent products."""
     return mining.approx_market_basket(_star(spark, source_dir).fact_sales)
 
 
 def approx_cohort_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-estimated active customers per cohort and month offset."""
     star = _star(spark, source_dir)
     return approx.approx_cohort_active_customers(star.fact_orders, star.dim_customer)
 
 
 def approx_margin_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of line margin per product."""
     return approx.approx_margin_percentiles(_star(spark, source_dir).fact_sales)
 
 
 def repeat_customer_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that a customer orders again within a year."""
     star = _star(spark, source_dir)
     return models.repeat_customer_model(star.fact_orders, star.fact_sales)
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and spend scores with a segment name."""
     return models.customer_segments(_star(spark, source_dir).fact_orders)
 
 
 def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next month's quantity per product."""
     return models.product_demand_forecast(_star(spark, source_dir).product_margin)
