@@ -83,12 +83,12 @@ def _star(spark: SparkSession, source_dir: str) -> Star:
     return Star(_src(spark, source_dir))
 
 
-def _star_job(attr: str):
+def _star_job(attr: str, doc: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         return getattr(_star(spark, source_dir), attr)
 
     job.__name__ = attr
-    job.__doc__ = f"The ``{attr}`` table of a first warehouse load."
+    job.__doc__ = doc
     return job
 
 
@@ -110,34 +110,34 @@ def customer_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-extract_customers = _star_job("customers")
-extract_products = _star_job("products")
-extract_territories = _star_job("territories")
-extract_order_details = _star_job("order_details")
-extract_order_headers = _star_job("order_headers")
-first_orders = _star_job("first_orders")
-order_date_bounds = _star_job("order_date_bounds")
-date_spine = _star_job("date_spine")
-dim_date = _star_job("dim_date")
-dim_territory = _star_job("dim_territory")
-dim_product = _star_job("dim_product")
-dim_customer = _star_job("dim_customer")
-rejected_fact_rows = _star_job("rejected_fact_rows")
-fact_sales = _star_job("fact_sales")
-order_sequence = _star_job("order_sequence")
-fact_orders = _star_job("fact_orders")
-market_basket = _star_job("market_basket")
-product_margin = _star_job("product_margin")
-cohort_sizes = _star_job("cohort_sizes")
-cohort_retention = _star_job("cohort_retention")
-customer_recurrence = _star_job("customer_recurrence")
-recurrence_summary = _star_job("recurrence_summary")
-revenue_share = _star_job("revenue_share")
-margin_volatility = _star_job("margin_volatility")
-top_product_pairs = _star_job("top_product_pairs")
-top_cohorts = _star_job("top_cohorts")
-top_cohort_curves = _star_job("top_cohort_curves")
-customer_lifetime_value = _star_job("customer_lifetime_value")
+extract_customers = _star_job("customers", "Every customer with person names, territory and a trimmed full name.")
+extract_products = _star_job("products", "Products with their subcategory and category, uncategorised ones kept.")
+extract_territories = _star_job("territories", "Territories as id, name, country code and region group.")
+extract_order_details = _star_job("order_details", "Lines of completed orders with header and product attributes.")
+extract_order_headers = _star_job("order_headers", "Completed orders with their amounts and line count.")
+first_orders = _star_job("first_orders", "Each customer's earliest completed order date.")
+order_date_bounds = _star_job("order_date_bounds", "First and last order date over current headers.")
+date_spine = _star_job("date_spine", "One row per day, padded by a whole year on each side.")
+dim_date = _star_job("dim_date", "Calendar dimension with day keys, names, weeks and fiscal year.")
+dim_territory = _star_job("dim_territory", "Territory dimension with surrogate keys.")
+dim_product = _star_job("dim_product", "Product dimension with price band and category flags.")
+dim_customer = _star_job("dim_customer", "Customer dimension with acquisition cohort.")
+rejected_fact_rows = _star_job("rejected_fact_rows", "Lines and orders whose customer, product or territory lookup failed.")
+fact_sales = _star_job("fact_sales", "Line-grain sales fact with exact amounts and margin.")
+order_sequence = _star_job("order_sequence", "Each loaded order's position among its customer's orders.")
+fact_orders = _star_job("fact_orders", "Order-grain fact with order number and months since the first order.")
+market_basket = _star_job("market_basket", "Orders holding each product pair, with support.")
+product_margin = _star_job("product_margin", "Monthly quantity, revenue, cost and margin per product.")
+cohort_sizes = _star_job("cohort_sizes", "Customers per monthly acquisition cohort.")
+cohort_retention = _star_job("cohort_retention", "Activity, retention and revenue per cohort and month offset.")
+customer_recurrence = _star_job("customer_recurrence", "One-time versus recurring customers per calendar quarter.")
+recurrence_summary = _star_job("recurrence_summary", "One-time versus recurring totals over all quarters.")
+revenue_share = _star_job("revenue_share", "Each customer type's share of all revenue.")
+margin_volatility = _star_job("margin_volatility", "The 20 products with the most volatile monthly margin.")
+top_product_pairs = _star_job("top_product_pairs", "The ten most frequently co-bought product pairs.")
+top_cohorts = _star_job("top_cohorts", "The three cohorts with the largest total margin.")
+top_cohort_curves = _star_job("top_cohort_curves", "Retention curves of the top cohorts with a band.")
+customer_lifetime_value = _star_job("customer_lifetime_value", "Lifetime value per cohort.")
 
 
 def warehouse_counts(spark: SparkSession, source_dir: str) -> DataFrame:
