@@ -204,7 +204,8 @@ def apply_line_defaults(detail: DataFrame, loaded_at) -> DataFrame:
             dtype = "int" if name == "special_offer_id" else "decimal(19,4)"
             df = df.withColumn(name, F.lit(value).cast(dtype))
     if "modified_date" not in df.columns:
-        df = df.withColumn("modified_date", F.lit(loaded_at).cast("timestamp_ntz"))
+        stamp = loaded_at.isoformat(sep=" ")
+        df = df.withColumn("modified_date", F.lit(stamp).cast("timestamp_ntz"))
     df = unique_order_lines(df)
     a = line_amounts(
         F.col("order_qty"), F.col("unit_price"), F.col("unit_price_discount"), F.lit(0)

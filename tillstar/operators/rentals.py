@@ -11,8 +11,6 @@ against sum) so no rounded mean is ever compared.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,7 +124,10 @@ def above_average_spenders(renter: DataFrame, payment: DataFrame) -> DataFrame:
 
 
 def _ts(year: int, month: int) -> F.Column:
-    return F.lit(dt.datetime(year, month, 1)).cast("timestamp_ntz")
+    """Midnight of the first day of a month, without any time zone."""
+    return F.make_timestamp_ntz(
+        F.lit(year), F.lit(month), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
+    )
 
 
 def lapsed_renters(renter: DataFrame, rental: DataFrame, year: int = 2023) -> DataFrame:
