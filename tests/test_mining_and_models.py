@@ -110,3 +110,17 @@ def test_segments_scores_in_range(spark):
     out = models.customer_segments(spark.createDataFrame(rows, FACT_ORDERS_SCHEMA))
     bad = out.filter(~F.col("recency_score").between(1, 5) | ~F.col("monetary_score").between(1, 5))
     assert out.count() == 37 and bad.count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_approx_active_customers_within_five_percent(spark, scale):
+    from tests.conftest import sample
+    from tillstar.plans import jobs
+
+    exact = {(r.cohort_key, r.period_number): r for r in jobs.cohort_retention(spark, sample(scale)).collect()}
+    approx_rows = jobs.approx_cohort_active_customers(spark, sample(scale)).collect()
+    assert {(r.cohort_key, r.period_number) for r in approx_rows} == set(exact)
+    for r in approx_rows:
+        want = exact[(r.cohort_key, r.period_number)]
+        assert r.approx_customer_count == pytest.approx(want.customer_count, rel=0.05)
+        assert r.approx_retention_rate == pytest.approx(want.customer_count / want.initial_customers, rel=0.05)
