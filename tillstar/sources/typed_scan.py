@@ -73,15 +73,55 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Stored schemas already checked in this process, keyed by the path and the
+# name, size and modification time of every file under it.
+_CHECKED: dict[tuple, T.StructType] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple | None:
+    """Names, sizes and modification times of the files under ``path``.
+
+    A driver-side listing through the session's Hadoop file system; None
+    when the path cannot be listed.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(conf)
+        files = fs.listFiles(jpath, True)
+        seen = []
+        while files.hasNext():
+            f = files.next()
+            seen.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+        return (path, tuple(sorted(seen)))
+    except Exception:
+        return None
+
+
 def read_table(
     spark: SparkSession,
     root: str,
     name: str,
     schema: T.StructType | None = None,
 ) -> DataFrame:
-    """Read raw table ``name`` under ``root`` with its declared schema."""
+    """Read raw table ``name`` under ``root`` with its declared schema.
+
+    The stored schema is inferred (a small Spark job reading one footer)
+    and checked once per set of files; reading the same unchanged files
+    again reuses the checked schema and skips that job.
+    """
     schema = schema or SOURCE_SCHEMAS[name]
-    return conform(spark.read.parquet(table_path(root, name)), schema, name)
+    path = table_path(root, name)
+    key = _fingerprint(spark, path)
+    stored = _CHECKED.get(key) if key is not None else None
+    if stored is not None:
+        return conform(spark.read.schema(stored).parquet(path), schema, name)
+    raw = spark.read.parquet(path)
+    out = conform(raw, schema, name)
+    if key is not None:
+        _CHECKED[key] = raw.schema
+    return out
 
 
 class SourceTables:
