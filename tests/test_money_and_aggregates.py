@@ -175,3 +175,29 @@ def test_margin_volatility_sample_deviation(spark):
     out = reports.margin_volatility(pm, products).collect()
     assert len(out) == 1 and out[0].product_key == 1
     assert out[0].stddev_margin == pytest.approx(7.07) and out[0].avg_margin_pct == D("15.00")
+
+
+def test_conform_flags_bad_types_and_lengths(spark):
+    from tillstar.schemas import HEADER_REQUIRED, HEADER_TEXT_LIMITS, SOURCE_SCHEMAS
+
+    # made-up header rows delivered as text: one clean, one with broken values
+    cols = ["sales_order_id", *HEADER_REQUIRED, "account_number", "comment"]
+    good = ["1", "1", "2023-01-01 00:00:00", "2023-01-10 00:00:00", "5", "true", "7",
+            "10.5", "1", "1", "12.5", "2023-01-02 00:00:00", "AC1", None]
+    bad = ["2", "x", None, "2023-01-10 00:00:00", "5", "true", "7",
+           "ten", "1", "1", "12.5", "2023-01-02 00:00:00", "A" * 16, "c" * 129]
+    df = spark.createDataFrame([good, bad], ", ".join(f"{c} string" for c in cols))
+    out = {
+        r.sales_order_id: r
+        for r in quality.conform_order_headers(
+            df, SOURCE_SCHEMAS["sales_order_header"], HEADER_REQUIRED, HEADER_TEXT_LIMITS
+        ).collect()
+    }
+    assert out["1"].is_valid and out["1"].reasons == []
+    assert out["2"].reasons == [
+        "missing_order_date",
+        "too_long_account_number",
+        "too_long_comment",
+        "bad_type_revision_number",
+        "bad_type_sub_total",
+    ]
