@@ -17,7 +17,7 @@ from tillstar.plans.star import Star
 from tillstar.sources.feeds import current_order_headers
 from tillstar.sources.typed_scan import SchemaMismatch, SourceTables, read_table
 from tillstar.streaming import order_fact, order_intake, rental_top_films
-from tillstar.streaming.common import read_feed, run_to_end
+from tillstar.streaming.common import compact_changes, read_feed, run_to_end
 
 
 def _split_copy(src: str, dest: str, table: str, parts: int) -> None:
@@ -142,6 +142,8 @@ def test_intake_stream_survives_restart(spark, workdir):
         for name in group:
             os.rename(os.path.join(workdir, "all", name), os.path.join(feed_dir, name))
         run()
+        # fold the log between runs: readers then start from the snapshot
+        compact_changes(spark, log, "sales_order_id", order_intake.FIRST_SCHEMA)
     header = SourceTables(spark, folder).sales_order_header
     want = order_intake.daily_intake(order_intake.first_versions(header))
     got = order_intake.result(spark, log)

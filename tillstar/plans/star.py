@@ -3,8 +3,9 @@
 ``Star(tables)`` exposes every extract, dimension, fact and aggregate of a
 first load as a property. Each is built once per instance and reused by the
 properties that depend on it, so a report that needs both facts plans the
-shared extracts once. Nothing is written here; :mod:`tillstar.plans.warehouse`
-stores these tables.
+shared extracts once. No warehouse table is stored here (that is
+:mod:`tillstar.plans.warehouse`); intermediates read by several consumers
+are checkpointed to ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
