@@ -105,6 +105,7 @@ def test_order_stream_applies_late_versions(spark, workdir):
         run_to_end(q)
 
     run()
+    order_fact.compact(spark, log)
     got = order_fact.result(spark, log)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, star.fact_sales.collect()))
     # a late version cancels a completed order: its lines must leave the fact
