@@ -124,3 +124,22 @@ def test_approx_active_customers_within_five_percent(spark, scale):
         want = exact[(r.cohort_key, r.period_number)]
         assert r.approx_customer_count == pytest.approx(want.customer_count, rel=0.05)
         assert r.approx_retention_rate == pytest.approx(want.customer_count / want.initial_customers, rel=0.05)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_approx_pairs_on_the_samples(spark, scale):
+    from tests.conftest import sample
+    from tillstar.plans import jobs
+
+    folder = sample(scale)
+    exact = {(r.product_key_a, r.product_key_b): r for r in jobs.market_basket(spark, folder).collect()}
+    n = jobs.fact_sales(spark, folder).select("sales_order_id").distinct().count()
+    est = {(r.product_key_a, r.product_key_b): r for r in jobs.approx_market_basket(spark, folder).collect()}
+    for pair, row in exact.items():
+        if row.co_occurrences >= 0.002 * n:
+            assert pair in est
+        if row.co_occurrences < 0.001 * n:
+            assert pair not in est
+    for pair, row in est.items():
+        assert row.est_co_occurrences == pytest.approx(exact[pair].co_occurrences, rel=0.05)
+        assert row.est_support == pytest.approx(float(exact[pair].support), rel=0.05, abs=5e-7)
