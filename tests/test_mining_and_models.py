@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import sample
 from tillstar.operators import approx, mining, models
 from tillstar.schemas import FACT_SALES_SCHEMA
 
@@ -114,7 +115,6 @@ def test_segments_scores_in_range(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_approx_active_customers_within_five_percent(spark, scale):
-    from tests.conftest import sample
     from tillstar.plans import jobs
 
     exact = {(r.cohort_key, r.period_number): r for r in jobs.cohort_retention(spark, sample(scale)).collect()}
@@ -128,7 +128,6 @@ def test_approx_active_customers_within_five_percent(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_approx_pairs_on_the_samples(spark, scale):
-    from tests.conftest import sample
     from tillstar.plans import jobs
 
     folder = sample(scale)
@@ -143,3 +142,49 @@ def test_approx_pairs_on_the_samples(spark, scale):
     for pair, row in est.items():
         assert row.est_co_occurrences == pytest.approx(exact[pair].co_occurrences, rel=0.05)
         assert row.est_support == pytest.approx(float(exact[pair].support), rel=0.05, abs=5e-7)
+
+
+def _percentile(values, p):
+    """Smallest value v with at least p of the values <= v."""
+    ordered = sorted(values)
+    n = len(ordered)
+    for v in ordered:
+        if sum(1 for x in ordered if x <= v) >= p * n:
+            return v
+    return ordered[-1]
+
+
+def test_segment_scores_match_brute_force(spark):
+    from tillstar.plans import jobs
+
+    folder = sample("sf0.001")
+    out = jobs.customer_segments(spark, folder).collect()
+    cuts_r = [_percentile([r.recency_days for r in out], p) for p in (0.2, 0.4, 0.6, 0.8)]
+    cuts_f = [_percentile([r.frequency for r in out], p) for p in (0.2, 0.4, 0.6, 0.8)]
+    for r in out:
+        assert r.recency_score == 5 - sum(1 for c in cuts_r if r.recency_days > c)
+        assert r.frequency_score == 1 + sum(1 for c in cuts_f if r.frequency > c)
+
+
+def test_forecast_matches_least_squares_on_a_sample(spark):
+    import numpy as np
+
+    from tillstar.plans import jobs
+
+    folder = sample("sf0.001")
+    pm = jobs.product_margin(spark, folder).collect()
+    last = max(r.year * 12 + r.month - 1 for r in pm)
+    series = {}
+    for r in pm:
+        series.setdefault(r.product_key, {})[r.year * 12 + r.month - 1] = float(r.total_qty)
+    out = {r.product_key: r for r in jobs.product_demand_forecast(spark, folder).collect()}
+    for key, months in series.items():
+        first = min(months)
+        y = np.array([months.get(m, 0.0) for m in range(first, last + 1)])
+        if len(y) >= 2:
+            slope, intercept = np.polyfit(np.arange(len(y)), y, 1)
+        else:
+            slope, intercept = 0.0, y[0]
+        want = max(intercept + slope * len(y), 0.0)
+        assert out[key].trend_forecast_qty == pytest.approx(round(want, 2), abs=0.011)
+        assert out[key].monthly_trend == pytest.approx(round(slope, 4), abs=1e-4 + 1e-9)
