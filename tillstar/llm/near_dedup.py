@@ -23,8 +23,8 @@ from tillstar.llm.words import utf8_values
 SEED = 42
 #: Shingles whose bits are counted at a time.
 BLOCK = 1 << 16
-SEGMENT_BITS = 4
-SEGMENTS = 64 // SEGMENT_BITS
+#: Bits in a segment of the grid; its count of 0 to 2 takes the same two bits.
+SEGMENT_BITS = 2
 
 
 def simhash(text: bytes, shingle: int = 3) -> int:
@@ -70,23 +70,27 @@ def fingerprints(documents: DataFrame, *, shingle: int = 3) -> DataFrame:
 
 
 def _bit_counts(value: Column) -> Column:
-    """The counts of set bits in the sixteen 4-bit segments, each in its segment's place."""
+    """The counts of set bits in the 2-bit segments, each in its segment's place."""
 
     def half(bits: Column) -> Column:
-        pairs = bits.bitwiseAND(F.lit(0x55555555)) + F.shiftright(bits, 1).bitwiseAND(F.lit(0x55555555))
-        return pairs.bitwiseAND(F.lit(0x33333333)) + F.shiftright(pairs, 2).bitwiseAND(F.lit(0x33333333))
+        return bits.bitwiseAND(F.lit(0x55555555)) + F.shiftright(bits, 1).bitwiseAND(F.lit(0x55555555))
 
     low, high = value.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(value, 32)
     return F.shiftleft(half(high), 32).bitwiseOR(half(low))
 
 
 def _grid_cells(counts: Column) -> Column:
-    """The cell of a vector of counts and all cells one step away."""
-    steps = [F.lit(1 << SEGMENT_BITS * i) for i in range(SEGMENTS)]
-    digit = [F.shiftright(counts, SEGMENT_BITS * i).bitwiseAND(F.lit(7)) for i in range(SEGMENTS)]
-    up = [F.when(d < SEGMENT_BITS, counts + step) for d, step in zip(digit, steps)]
-    down = [F.when(d > 0, counts - step) for d, step in zip(digit, steps)]
-    return F.array_compact(F.array(counts, *up, *down))
+    """The cell of a vector of counts and all cells one step away.
+
+    Counts 0 and 1 differ in the low bit of their segment, 1 and 2 in both.
+    """
+    cells = [counts]
+    for at in range(0, 64, SEGMENT_BITS):
+        count = F.shiftrightunsigned(counts, at).bitwiseAND(F.lit(3))
+        low, both = (F.shiftleft(F.lit(bits).cast("long"), at) for bits in (1, 3))
+        cells.append(F.when(count < 2, counts.bitwiseXOR(low)))
+        cells.append(F.when(count > 0, counts.bitwiseXOR(both)))
+    return F.array_compact(F.array(*cells))
 
 
 def near_links(prints: DataFrame) -> DataFrame:
@@ -106,14 +110,15 @@ def near_links(prints: DataFrame) -> DataFrame:
         .agg(F.min("fingerprint").alias("least"), F.max("fingerprint").alias("most"))
         .where("least < most")
     )
-    close = cells.join(shared.select("cell"), "cell", "left_semi").select("fingerprint").distinct()
+    close = cells.join(shared.select("cell").hint("merge"), "cell", "left_semi").select("fingerprint").distinct()
     close = settle(close, "close-fingerprints")
     flips = F.array(F.lit(0).cast("long"), *(F.shiftleft(F.lit(1).cast("long"), i) for i in range(64)))
     values = close.select(
         "fingerprint", F.explode(flips).alias("flip")
     ).select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value"))
     least = values.groupBy("value").agg(F.min("fingerprint").alias("b"), F.max("fingerprint").alias("most"))
-    meeting = least.where("b < most").select("value", "b")
+    # The planner takes these for as small as the table before the explosion.
+    meeting = least.where("b < most").select("value", "b").hint("merge")
     return values.join(meeting, "value").where("fingerprint <> b").select(F.col("fingerprint").alias("a"), "b").distinct()
 
 
