@@ -1,6 +1,6 @@
 """Approximate aggregates for fast, bounded-memory reports.
 
-Both use mergeable sketches (HyperLogLog++ for distinct counts, the
+Both use mergeable sketches (HyperLogLog for distinct counts, the
 Greenwald-Khanna summary for percentiles), so partial results are combined
 map-side and a hot group never needs its rows in one place.
 """
@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 
 def approx_cohort_active_customers(
-    fact_orders: DataFrame, dim_customer: DataFrame, rsd: float = 0.01
+    fact_orders: DataFrame, dim_customer: DataFrame, log_buckets: int = 14
 ) -> DataFrame:
-    """Estimated active customers per cohort and month offset, with retention."""
+    """Estimated active customers per cohort and month offset, with retention.
+
+    The sketches keep small sets whole, so small groups are counted exactly;
+    large ones have a standard error below 1% with ``2 ** log_buckets`` buckets.
+    """
     cohorts = dim_customer.filter(F.col("cohort_key").isNotNull()).select(
         "customer_key", "cohort_key"
     )
@@ -24,7 +28,7 @@ def approx_cohort_active_customers(
         .select("customer_key", F.col("months_since_first").alias("period_number"))
         .join(cohorts, "customer_key")
         .groupBy("cohort_key", "period_number")
-        .agg(F.approx_count_distinct("customer_key", rsd).cast("double").alias("approx_customer_count"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", log_buckets)).cast("double").alias("approx_customer_count"))
     )
     return active.join(sizes, "cohort_key").select(
         "cohort_key",

@@ -81,7 +81,8 @@ def train_repeat_model(features: DataFrame, holdout: float = 0.25, seed: int = 7
     """Fit on observable customers (hash-split for a repeatable holdout).
 
     Returns the fitted pipeline and its holdout area under the ROC curve
-    (NULL when the holdout lacks one of the classes).
+    (NULL when the holdout lacks one of the classes). Without a customer to
+    learn from, both are None.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -92,6 +93,8 @@ def train_repeat_model(features: DataFrame, holdout: float = 0.25, seed: int = 7
     bucket = F.pmod(F.xxhash64("customer_key", F.lit(seed)), F.lit(1000)) / 1000.0
     train = known.filter(bucket >= holdout)
     test = known.filter(bucket < holdout)
+    if not train.take(1):
+        return None, None
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=REPEAT_FEATURES, outputCol="_raw", handleInvalid="keep"),
@@ -112,10 +115,14 @@ def repeat_customer_model(fact_orders: DataFrame, fact_sales: DataFrame, horizon
     """Per customer: first-order features, label if known, repeat probability."""
     feats = first_order_features(fact_orders, fact_sales, horizon_days)
     model, auc = train_repeat_model(feats)
-    scored = model.transform(feats)
-    from pyspark.ml.functions import vector_to_array
-
-    prob = vector_to_array("probability")[1]
+    if model is None:
+        scored = feats.withColumn("prediction", F.lit(None).cast("double"))
+        prob = F.lit(None).cast("double")
+    else:
+        from pyspark.ml.functions import vector_to_array
+
+        scored = model.transform(feats)
+        prob = vector_to_array("probability")[1]
     return scored.select(
         "customer_key",
         "first_order_date",

@@ -91,6 +91,10 @@ def sequence_numbers(
     keys = [*group_cols, *order_cols]
     ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     if group_cols:
+        # pandas holds no time after the year 2262, so times pass as text.
+        times = (T.TimestampType, T.TimestampNTZType, T.DateType)
+        stamps = {f.name: f.dataType for f in ranged.schema.fields if isinstance(f.dataType, times)}
+        ranged = ranged.withColumns({c: F.col(f"`{c}`").cast("string") for c in stamps})
         schema = T.StructType(
             ranged.schema.fields
             + [
@@ -100,6 +104,7 @@ def sequence_numbers(
             ]
         )
         local = ranged.mapInPandas(_local_numbers(list(group_cols)), schema)
+        local = local.withColumns({c: F.col(f"`{c}`").cast(kind) for c, kind in stamps.items()})
     else:
         pid = F.spark_partition_id()
         idx = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)

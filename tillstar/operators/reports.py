@@ -173,7 +173,8 @@ def customer_lifetime_value(retention: DataFrame) -> DataFrame:
             "_orpc"
         ),
     )
-    s = F.col("retention_sum")
+    # With 18 digits the exact product fits a decimal, so it is rounded once.
+    s = F.col("retention_sum").cast("decimal(18,4)")
     return per.select(
         "cohort_key",
         "initial_customers",

@@ -22,9 +22,9 @@ from tillstar.plans.star import Star
 from tillstar.plans.store import TableStore
 from tillstar.sources import feeds
 from tillstar.session import fresh_dir
-from tillstar.sources.typed_scan import SourceTables, read_table
+from tillstar.sources.typed_scan import SourceTables, read_table, table_path
 from tillstar.streaming import order_fact, order_intake, rental_top_films
-from tillstar.streaming.common import read_feed, run_to_end
+from tillstar.streaming.common import read_table_feed, run_to_end
 
 
 def _src(spark: SparkSession, source_dir: str) -> SourceTables:
@@ -192,7 +192,7 @@ def rental_stream_top_films(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the rental extract to its end; top films per category."""
     t = _src(spark, source_dir)
     log, checkpoint = _stream_dirs(spark, "rental-stream")
-    feed = read_feed(spark, source_dir, "rental", "rental.parquet")
+    feed = read_table_feed(spark, source_dir, "rental")
     run_to_end(rental_top_films.start(feed, log, checkpoint))
     return rental_top_films.result(spark, log, t.film, t.film_category)
 
@@ -203,8 +203,8 @@ def order_stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(t)
     log, checkpoint = _stream_dirs(spark, "order-stream")
     query = order_fact.start(
-        read_feed(spark, source_dir, "sales_order_header", "sales_order_header.parquet"),
-        read_feed(spark, source_dir, "sales_order_detail", "sales_order_detail.parquet"),
+        read_table_feed(spark, source_dir, "sales_order_header"),
+        read_table_feed(spark, source_dir, "sales_order_detail"),
         t.product,
         t.product_subcategory,
         star.dim_customer,
@@ -220,7 +220,7 @@ def order_stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_order_intake_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the header feed to its end; daily intake per territory."""
     log, checkpoint = _stream_dirs(spark, "intake-stream")
-    feed = read_feed(spark, source_dir, "sales_order_header", "sales_order_header.parquet")
+    feed = read_table_feed(spark, source_dir, "sales_order_header")
     run_to_end(order_intake.start(feed, log, checkpoint))
     return order_intake.result(spark, log)
 
@@ -244,7 +244,8 @@ def validate_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conform_order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Schema check of every current header; rejected ones are quarantined."""
-    checked = ingest.check_headers(_src(spark, source_dir).sales_order_header)
+    # As stored: a value of another type is a finding here, not a failure.
+    checked = ingest.check_headers(spark.read.parquet(table_path(source_dir, "sales_order_header")))
     store = _store(spark, "quarantine")
     store.publish({"rejected_order_headers": checked.filter(~F.col("is_valid"))})
     return checked.select("sales_order_id", "is_valid", "reasons")
@@ -293,7 +294,8 @@ def film_check_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def apply_line_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct order lines completed with defaults and the line total."""
     loaded_at = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
-    return quality.apply_line_defaults(_src(spark, source_dir).sales_order_detail, loaded_at)
+    lines = read_table(spark, source_dir, "sales_order_detail", optional={*quality.LINE_DEFAULTS, "modified_date"})
+    return quality.apply_line_defaults(lines, loaded_at)
 
 
 def order_feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -318,12 +320,11 @@ ORDER BY d.fiscal_year, d.fiscal_quarter
 def warehouse_sql(spark: SparkSession, source_dir: str, status: int = 5) -> DataFrame:
     """Store the calendar and staged headers, then run a parameterised report."""
     store = _store(spark, "warehouse")
-    header = _src(spark, source_dir).sales_order_header
-    checked = ingest.check_headers(header)
+    header = feeds.current_order_headers(_src(spark, source_dir).sales_order_header)
     store.publish(
         {
             "dim_date": _star(spark, source_dir).dim_date,
-            "staged_order_header": checked.filter("is_valid").drop("is_valid", "reasons"),
+            "staged_order_header": header,
         }
     )
     return store.sql(FISCAL_INTAKE_SQL, {"status": status})

@@ -8,6 +8,8 @@ pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,30 +75,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Stored schemas already checked in this process, keyed by the path and the
-# name, size and modification time of every file under it.
+# Stored schemas already checked in this process, keyed by the path with the
+# total size, number of files and modification time of what lies under it.
 _CHECKED: dict[tuple, T.StructType] = {}
 
 
-def _fingerprint(spark: SparkSession, path: str) -> tuple | None:
-    """Names, sizes and modification times of the files under ``path``.
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    """What changes when the files under ``path`` do; the listing stays in the JVM."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = fs.getContentSummary(jpath)
+    changed = fs.getFileStatus(jpath).getModificationTime()
+    return (path, content.getLength(), content.getFileCount(), changed)
 
-    A driver-side listing through the session's Hadoop file system; None
-    when the path cannot be listed.
-    """
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(conf)
-        files = fs.listFiles(jpath, True)
-        seen = []
-        while files.hasNext():
-            f = files.next()
-            seen.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-        return (path, tuple(sorted(seen)))
-    except Exception:
-        return None
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of files rather than one file."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(jpath).isDirectory()
 
 
 def read_table(
@@ -104,23 +101,23 @@ def read_table(
     root: str,
     name: str,
     schema: T.StructType | None = None,
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """Read raw table ``name`` under ``root`` with its declared schema.
 
     The stored schema is inferred (a small Spark job reading one footer)
     and checked once per set of files; reading the same unchanged files
-    again reuses the checked schema and skips that job.
+    again reuses the checked schema and skips that job. Columns named in
+    ``optional`` may be missing and are then left out.
     """
     schema = schema or SOURCE_SCHEMAS[name]
     path = table_path(root, name)
     key = _fingerprint(spark, path)
-    stored = _CHECKED.get(key) if key is not None else None
-    if stored is not None:
-        return conform(spark.read.schema(stored).parquet(path), schema, name)
-    raw = spark.read.parquet(path)
-    out = conform(raw, schema, name)
-    if key is not None:
-        _CHECKED[key] = raw.schema
+    stored = _CHECKED.get(key)
+    raw = spark.read.schema(stored).parquet(path) if stored is not None else spark.read.parquet(path)
+    expected = T.StructType([f for f in schema.fields if f.name not in optional or f.name in raw.columns])
+    out = conform(raw, expected, name)
+    _CHECKED[key] = raw.schema
     return out
 
 
