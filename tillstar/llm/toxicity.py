@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -107,12 +107,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.array([self.summary(t) for t in tagged]).reshape(-1, 3) @ self.score))
 
 
-def _telling(rows: list[tuple[set[bytes], int]], least: int = 4, ratio: float = 12.0) -> set[bytes]:
+def _telling(rows: Iterable[tuple[set[bytes], int]], least: int = 4, ratio: float = 12.0) -> set[bytes]:
     """Features in at least ``least`` toxic documents and ``ratio`` times rarer in others."""
-    seen = (Counter(), Counter())
+    seen, n = (Counter(), Counter()), [0, 0]
     for features, label in rows:
         seen[label].update(features)
-    n = [max(1, sum(label == i for _, label in rows)) for i in (0, 1)]
+        n[label] += 1
     return {f for f, count in seen[1].items() if count >= least and count / n[1] >= ratio * (seen[0][f] + 0.5) / n[0]}
 
 
@@ -134,7 +134,7 @@ def fit(
         return model
     words = [spaced_words(text).split() for text in texts]
     features = {word: word_features(word) for of_text in words for word in of_text}
-    telling = _telling([({f for w in set(of_text) for f in features[w]}, y) for of_text, y in zip(words, labels)])
+    telling = _telling(({f for w in set(of_text) for f in features[w]}, y) for of_text, y in zip(words, labels))
 
     # Chains of word numbers: all with a labelled word, and so many without.
     number = {word: i for i, word in enumerate(features)}
