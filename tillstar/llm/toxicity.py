@@ -9,7 +9,7 @@ the offending words and, added up, the score of a document.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -107,13 +107,24 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.array([self.summary(t) for t in tagged]).reshape(-1, 3) @ self.score))
 
 
-def _telling(rows: Iterable[tuple[set[bytes], int]], least: int = 4, ratio: float = 12.0) -> set[bytes]:
-    """Features in at least ``least`` toxic documents and ``ratio`` times rarer in others."""
-    seen, n = (Counter(), Counter()), [0, 0]
+def _telling(
+    rows: Iterable[tuple[set[bytes], int]], least: int = 4, ratio: float = 12.0
+) -> tuple[set[int], set[int]]:
+    """Features in at least ``least`` documents, and those that tell toxic ones.
+
+    The latter stand in so many toxic documents and are ``ratio`` times rarer
+    in others. Features are given by their ``hash``, as most stand in one
+    document only and need not be held.
+    """
+    found: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
     for features, label in rows:
-        seen[label].update(features)
-        n[label] += 1
-    return {f for f, count in seen[1].items() if count >= least and count / n[1] >= ratio * (seen[0][f] + 0.5) / n[0]}
+        found[label].append(np.fromiter(map(hash, features), np.int64, len(features)))
+    n = [len(of_label) for of_label in found]
+    keys, label_of = np.concatenate(found[0] + found[1]), np.repeat([0, 1], [sum(map(len, f)) for f in found])
+    keys, place = np.unique(keys, return_inverse=True)
+    clean, toxic = (np.bincount(place[label_of == i], minlength=len(keys)) for i in (0, 1))
+    tells = (toxic >= least) & (toxic / n[1] >= ratio * (clean + 0.5) / n[0])
+    return set(keys[clean + toxic >= least].tolist()), set(keys[tells].tolist())
 
 
 def fit(
@@ -132,15 +143,20 @@ def fit(
         share = min(max(sum(labels) / len(labels), 0.01), 0.99) if labels else 0.5
         model.score = np.array([np.log(share / (1 - share)), 0.0, 0.0])
         return model
-    words = [spaced_words(text).split() for text in texts]
-    features = {word: word_features(word) for of_text in words for word in of_text}
-    telling = _telling(({f for w in set(of_text) for f in features[w]}, y) for of_text, y in zip(words, labels))
+    # Texts as word numbers: each distinct word is held once.
+    number: dict[bytes, int] = {}
+    numbered = [
+        np.array([number.setdefault(word, len(number)) for word in spaced_words(text).split()], np.int32) for text in texts
+    ]
+    vocabulary = list(number)
+    common, telling = _telling(
+        ({f for i in np.unique(of_text) for f in word_features(vocabulary[i])}, y) for of_text, y in zip(numbered, labels)
+    )
 
     # Chains of word numbers: all with a labelled word, and so many without.
-    number = {word: i for i, word in enumerate(features)}
-    marked = np.array([not telling.isdisjoint(fs) for fs in features.values()] + [False])
-    columns = [chains(np.array([number[w] for w in of_text], np.int64), len(number)) for of_text in words if of_text]
-    toxic = np.repeat([y for of_text, y in zip(words, labels) if of_text], [c.shape[1] for c in columns]).astype(bool)
+    marked = np.array([not telling.isdisjoint(map(hash, word_features(word))) for word in vocabulary] + [False])
+    columns = [chains(of_text, len(vocabulary)) for of_text in numbered if len(of_text)]
+    toxic = np.repeat([y for of_text, y in zip(numbered, labels) if len(of_text)], [c.shape[1] for c in columns]).astype(bool)
     ids = np.concatenate(columns, axis=1)
     tags = marked[ids] & toxic
     holds = tags.any(axis=0)
@@ -150,12 +166,16 @@ def fit(
 
     used = np.unique(ids)
     names: dict[bytes, int] = {}
-    place = np.full(len(number) + 1, 0)
+    place = np.zeros(len(vocabulary) + 1, np.int64)
     place[used] = np.arange(len(used))
-    by_number = list(features.values()) + [[]]
-    pairs = np.array([(place[i], names.setdefault(f, len(names))) for i in used for f in by_number[i]]).reshape(-1, 2)
+    flat = array("q")
+    for i in used[used < len(vocabulary)]:
+        for f in word_features(vocabulary[i]):
+            if hash(f) in common:
+                flat.extend((place[i], names.setdefault(f, len(names))))
+    pairs = np.array(flat, np.int64).reshape(-1, 2)
     ids = place[ids]
-    real = used[ids] < len(number)
+    real = used[ids] < len(vocabulary)
     observed = np.array(
         [[np.sum((tags[:-1] == a) & (tags[1:] == b)) for b in (False, True)] for a in (False, True)], float
     )
@@ -180,7 +200,8 @@ def fit(
     model.weights = {f: float(theta[i]) for f, i in names.items() if abs(theta[i]) > 1e-3}
     model.bias, model.moves = float(theta[len(names)]), np.exp(theta[len(names) + 1 :].reshape(2, 2))
 
-    x, y = np.array([model.summary(t) for t in model.tag(texts)]), np.array(labels, float)
+    parts = (texts[start : start + 200] for start in range(0, len(texts), 200))
+    x, y = np.array([model.summary(t) for part in parts for t in model.tag(part)]), np.array(labels, float)
     share = y.mean() if toxic_share is None else toxic_share
     weight = np.where(y == 1, share / y.mean(), (1 - share) / (1 - y.mean()))
     for _ in range(30):  # Newton steps of a logistic regression
