@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sample
 from tillstar.operators import models, reports
+from tillstar.operators.aggregates import pair_counts
 from tillstar.operators.numbering import sequence_numbers
 from tillstar.plans import jobs
 from tillstar.schemas import SOURCE_SCHEMAS
+from tillstar.sources.typed_scan import SchemaMismatch, read_table
 
 
 @pytest.fixture()
@@ -82,3 +84,29 @@ def test_repeat_model_without_customers_to_learn_from(spark):
     one = facts.fact_orders.orderBy("sales_order_id").limit(1)
     out = models.repeat_customer_model(one, facts.fact_sales).collect()
     assert len(out) <= 1 and all(row["repeat_probability"] is None for row in out)
+
+
+@pytest.mark.parametrize("column", ["total_due", "online_order_flag", "order_date", "comment", "status"])
+def test_one_file_without_a_column_fails_the_read(spark, folders, column):
+    path = f"{folders}/sales_order_header.parquet"
+    whole = spark.read.parquet(path)
+    assert read_table(spark, folders, "sales_order_header").count() == whole.count()
+    whole.limit(5).drop(column).coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match=column):
+        read_table(spark, folders, "sales_order_header")
+
+
+def test_values_at_the_edge_of_a_type_are_no_missing_column(spark, folders):
+    path = f"{folders}/sales_order_header.parquet"
+    edge = spark.read.parquet(path).limit(3).withColumn("status", F.lit(-32768).cast("short"))
+    edge.write.mode("append").parquet(path)
+    assert read_table(spark, folders, "sales_order_header").where("status = -32768").count() == 3
+
+
+def test_pairs_of_large_orders_are_split_and_whole(spark):
+    items = spark.range(60).selectExpr("1L as sales_order_id", "id as product_key").unionAll(
+        spark.range(0, 60, 7).selectExpr("2L as sales_order_id", "id as product_key")
+    )
+    got = {(r[0], r[1]): r[2] for r in pair_counts(items, block_size=8).collect()}
+    want = {(a, b): 1 + (a % 7 == 0 and b % 7 == 0) for a in range(60) for b in range(a + 1, 60)}
+    assert got == want

@@ -9,6 +9,8 @@ pushes filters into the Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,6 +98,63 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(jpath).isDirectory()
 
 
+def _probe(kind: T.DataType) -> str | None:
+    """SQL for a value at the edge of a type's range, which data hardly ever hold."""
+    if isinstance(kind, T.DecimalType):
+        text = f"-{'9' * (kind.precision - kind.scale)}.{'9' * kind.scale}"
+    else:
+        text = _EDGES.get(type(kind))
+    return text and f"CAST('{text}' AS {kind.simpleString()})"
+
+
+_EDGES = {
+    T.ByteType: "-128",
+    T.ShortType: "-32768",
+    T.IntegerType: "-2147483648",
+    T.LongType: "-9223372036854775808",
+    T.FloatType: "-3e38",
+    T.DoubleType: "-1e308",
+    T.StringType: "\U0010ffff",
+    T.DateType: "0001-01-01",
+    T.TimestampType: "0001-01-01 00:00:00",
+    T.TimestampNTZType: "0001-01-01 00:00:00",
+    T.BooleanType: "true",
+}
+#: Parquet statistics can't rule these out, so they are probed on their own.
+_UNSORTED = (T.BooleanType, T.TimestampType, T.TimestampNTZType)
+
+
+def lacking_columns(spark: SparkSession, path: str, schema: T.StructType) -> list[str]:
+    """Columns of ``schema`` that some file under ``path`` does not have.
+
+    A column that a file lacks reads as the column's default. With a default
+    at the edge of its type, only files that lack a column have rows to
+    return: the statistics in the footers rule out the others, but for flags
+    and timestamps, of which the columns are read. Values that the data do
+    hold are told apart by counting them again without defaults.
+    """
+
+    def count(fields: list[T.StructField], with_default: bool) -> dict[str, int]:
+        probes = {f.name: _probe(f.dataType) for f in fields}
+        read_as = [
+            T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": probes[f.name]} if with_default else None)
+            for f in fields
+        ]
+        hits = {name: F.col(f"`{name}`") == F.expr(probe) for name, probe in probes.items()}
+        rows = spark.read.schema(T.StructType(read_as)).parquet(path).where(reduce(or_, hits.values()))
+        return rows.agg(*(F.count_if(hit).alias(name) for name, hit in hits.items())).first().asDict()
+
+    lacking = []
+    fields = [f for f in schema.fields if _probe(f.dataType)]
+    for unsorted in (False, True):
+        group = [f for f in fields if isinstance(f.dataType, _UNSORTED) == unsorted]
+        found = count(group, True) if group else {}
+        if suspects := [f for f in group if found[f.name]]:
+            stored = count(suspects, False)
+            lacking += [f.name for f in suspects if stored[f.name] != found[f.name]]
+    return lacking
+
+
 def read_table(
     spark: SparkSession,
     root: str,
@@ -106,8 +165,9 @@ def read_table(
     """Read raw table ``name`` under ``root`` with its declared schema.
 
     The stored schema is inferred (a small Spark job reading one footer)
-    and checked once per set of files; reading the same unchanged files
-    again reuses the checked schema and skips that job. Columns named in
+    and checked once per set of files; of a table stored as a folder, every
+    file must have the declared columns. Reading the same unchanged files
+    again reuses the checked schema and skips these jobs. Columns named in
     ``optional`` may be missing and are then left out.
     """
     schema = schema or SOURCE_SCHEMAS[name]
@@ -117,6 +177,10 @@ def read_table(
     raw = spark.read.schema(stored).parquet(path) if stored is not None else spark.read.parquet(path)
     expected = T.StructType([f for f in schema.fields if f.name not in optional or f.name in raw.columns])
     out = conform(raw, expected, name)
+    if stored is None and is_folder(spark, path):
+        declared = T.StructType([raw.schema[f.name] for f in expected.fields])
+        if lacking := lacking_columns(spark, path, declared):
+            raise SchemaMismatch(f"{name}: a file lacks {', '.join(lacking)}")
     _CHECKED[key] = raw.schema
     return out
 
