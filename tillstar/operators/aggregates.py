@@ -31,19 +31,35 @@ def basket_count(fact_sales: DataFrame) -> F.Column:
     return fact_sales.select("sales_order_id").distinct().agg(F.count(F.lit(1))).scalar()
 
 
-def pair_counts(items: DataFrame) -> DataFrame:
+def pair_counts(items: DataFrame, block_size: int = 1000) -> DataFrame:
     """``product_key_a < product_key_b`` with the number of orders holding both.
 
-    A self join on the order id within distinct order items; adaptive
-    execution splits a very large order across tasks, and the pair counts
-    are combined map-side before the shuffle on the pair.
+    The products of an order are dealt into blocks of about ``block_size``,
+    and each two blocks of an order meet on their own, so the pairs of a very
+    large order spread over many tasks. An order of usual size is one block.
+    The pair counts are combined map-side before the shuffle on the pair.
     """
-    a = items.select("sales_order_id", F.col("product_key").alias("product_key_a"))
-    b = items.select("sales_order_id", F.col("product_key").alias("product_key_b"))
-    pairs = a.join(b, "sales_order_id").filter(F.col("product_key_a") < F.col("product_key_b"))
-    return pairs.groupBy("product_key_a", "product_key_b").agg(
-        F.count(F.lit(1)).alias("co_occurrences")
+    in_order = F.count(F.lit(1)).over(Window.partitionBy("sales_order_id"))
+    dealt = items.select(
+        "sales_order_id", "product_key", F.ceil(in_order / block_size).cast("int").alias("blocks")
+    ).withColumn("block", F.pmod(F.xxhash64("product_key"), F.col("blocks")).cast("int"))
+    # Block i meets the blocks j >= i; within one block each pair counts once.
+    one = dealt.select(
+        "sales_order_id",
+        F.col("block").alias("i"),
+        F.explode(F.sequence("block", F.col("blocks") - 1)).alias("j"),
+        F.col("product_key").alias("x"),
     )
+    two = dealt.select(
+        "sales_order_id",
+        F.explode(F.sequence(F.lit(0), "block")).alias("i"),
+        F.col("block").alias("j"),
+        F.col("product_key").alias("y"),
+    )
+    pairs = one.join(two, ["sales_order_id", "i", "j"]).filter((F.col("i") < F.col("j")) | (F.col("x") < F.col("y")))
+    return pairs.groupBy(
+        F.least("x", "y").alias("product_key_a"), F.greatest("x", "y").alias("product_key_b")
+    ).agg(F.count(F.lit(1)).alias("co_occurrences"))
 
 
 def market_basket(fact_sales: DataFrame) -> DataFrame:
