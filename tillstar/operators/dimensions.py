@@ -8,6 +8,9 @@ members after the current maximum.
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +92,37 @@ def upsert_keyed(prior: DataFrame, batch: DataFrame, natural_key: str, key_name:
     )
 
 
+def upsert_columns(
+    prior: DataFrame,
+    batch: DataFrame,
+    natural_key: str,
+    key_name: str,
+    columns: Sequence[str],
+    loaded_at: datetime.datetime,
+) -> DataFrame:
+    """Upsert that overwrites only ``columns`` of the stored members.
+
+    ``prior`` has ``created_at`` and ``updated_at``. Every stored row stays;
+    those with a member in ``batch`` take its ``columns``, NULLs included, and
+    the load time as ``updated_at``. New members are added whole, with keys
+    after the stored maximum. Repeating a batch changes nothing.
+    """
+    check_unique(batch, natural_key)
+    now = F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz")
+    incoming = batch.select(natural_key, F.struct(*columns).alias("incoming"))
+
+    def value(column: str) -> F.Column:
+        new = now if column == "updated_at" else F.col("incoming").getField(column)
+        return F.when(F.col("incoming").isNotNull(), new).otherwise(F.col(column)).alias(column)
+
+    taken = {*columns, "updated_at"}
+    stored = prior.join(incoming, natural_key, "left").select(*(value(c) if c in taken else c for c in prior.columns))
+    new = batch.drop(key_name).join(prior.select(natural_key), natural_key, "left_anti")
+    top = prior.agg(F.max(key_name)).scalar()
+    fresh = sequence_numbers(new, [natural_key], name=key_name, start=F.coalesce(top, F.lit(0)) + 1)
+    return stored.unionByName(fresh.withColumns({"created_at": now, "updated_at": now}).select(*prior.columns))
+
+
 def dim_territory(territories: DataFrame) -> DataFrame:
     """Territory dimension from the territory extract."""
     return assign_keys(territories, "territory_id", "territory_key")

@@ -7,8 +7,11 @@ per partition (``TakeOrderedAndProject``), never a full sort.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstar.functions.exact import ratio
 
@@ -163,6 +166,45 @@ def warehouse_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+# The columns that identify a row of each report.
+REPORT_KEYS = {
+    "recurrence_summary": ("customer_type",),
+    "revenue_share": ("customer_type",),
+    "margin_volatility": ("rank",),
+    "top_product_pairs": ("rank",),
+    "top_cohorts": ("rank",),
+    "top_cohort_curves": ("cohort_key", "period_number"),
+    "customer_lifetime_value": ("cohort_key",),
+    "warehouse_counts": ("table_name",),
+}
+
+
+def long_form(reports: dict[str, DataFrame]) -> DataFrame:
+    """All reports in one table: a row for each report row and column outside its key.
+
+    ``item`` holds the key values joined by ``|``; a value is in ``number`` or
+    in ``text``, whichever fits its type.
+    """
+    parts = []
+    for name, report in reports.items():
+        keys = REPORT_KEYS[name]
+        cells = []
+        for field in report.schema:
+            if field.name not in keys:
+                is_text = isinstance(field.dataType, T.StringType)
+                value, none = F.col(field.name), F.lit(None)
+                cells.append(
+                    F.struct(
+                        F.lit(field.name).alias("measure"),
+                        (none if is_text else value).cast("double").alias("number"),
+                        (value if is_text else none).cast("string").alias("text"),
+                    )
+                )
+        item = F.concat_ws("|", *(F.col(k).cast("string") for k in keys))
+        parts.append(report.select(F.lit(name).alias("report"), item.alias("item"), F.inline(F.array(*cells))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def customer_lifetime_value(retention: DataFrame) -> DataFrame:
     """Per cohort: first-month revenue per customer times summed retention."""
     per = retention.groupBy("cohort_key").agg(

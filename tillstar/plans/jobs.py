@@ -10,11 +10,12 @@ return what they stored). Storage goes under the session's shared
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators import approx, mining, models, quality, rentals
+from tillstar.operators import approx, audit, copies, fiscal, mining, models, quality, recommend, rentals, reports
 from tillstar.operators import dimensions as dims
 from tillstar.plans import ingest
 from tillstar.plans import warehouse
@@ -22,6 +23,7 @@ from tillstar.plans.star import Star
 from tillstar.plans.store import TableStore
 from tillstar.sources import feeds
 from tillstar.session import fresh_dir
+from tillstar.sources.stored_tables import stored_tables
 from tillstar.sources.typed_scan import SourceTables, read_table, table_path
 from tillstar.streaming import order_fact, order_intake, rental_top_films
 from tillstar.streaming.common import read_table_feed, run_to_end
@@ -76,6 +78,24 @@ def rental_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return rentals.rental_stats(t.film, t.renter, t.rental, t.payment, t.film_category)
 
 
+def film_copy_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most copies of a film out at once in each store, and how long all were out."""
+    t = _src(spark, source_dir)
+    return copies.film_copy_demand(t.film, t.rental)
+
+
+def film_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten films for every renter that they have not rented."""
+    t = _src(spark, source_dir)
+    return recommend.film_recommendations(t.film, t.renter, t.rental)
+
+
+def recommendation_hit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often the recommendations, and popular films, hold a renter's next film."""
+    t = _src(spark, source_dir)
+    return recommend.recommendation_hit_rates(t.film, t.renter, t.rental)
+
+
 # ------------------------------------------------------------- warehouse
 
 
@@ -145,6 +165,37 @@ def warehouse_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _star(spark, source_dir).warehouse_counts()
 
 
+def fiscal_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, margin and growth per fiscal quarter, region and category, with subtotals."""
+    star = _star(spark, source_dir)
+    return fiscal.fiscal_sales_summary(star.fact_sales, star.dim_date, star.dim_territory, star.dim_product)
+
+
+# -------------------------------------------------- tables of an earlier load
+
+
+def warehouse_reports_stored(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eight warehouse reports over stored tables, in one long table."""
+    return reports.long_form(warehouse.reports_over(stored_tables(spark, source_dir)))
+
+
+def warehouse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the stored tables that break the warehouse's declared schema."""
+    return audit.warehouse_audit(stored_tables(spark, source_dir))
+
+
+def product_price_upsert(
+    spark: SparkSession,
+    source_dir: str,
+    columns: Sequence[str] = ("list_price", "standard_cost", "price_range"),
+    loaded_at: datetime.datetime = datetime.datetime(2025, 1, 1),
+) -> DataFrame:
+    """The stored product dimension with current prices; its other columns stay."""
+    stored = stored_tables(spark, source_dir)["dim_product"]
+    batch = _star(spark, source_dir).product_attributes
+    return dims.upsert_columns(stored, batch, "product_id", "product_key", columns, loaded_at)
+
+
 # ------------------------------------------------------------ stored loads
 
 

@@ -146,27 +146,38 @@ def build_warehouse(tables: SourceTables, store: TableStore) -> DataFrame:
     return counts(store, WAREHOUSE_TABLES)
 
 
-def reports(store: TableStore) -> dict[str, DataFrame]:
-    """The warehouse reports, read from the stored aggregate tables.
+COUNTED_TABLES = ("dim_customer", "dim_product", "fact_sales", "fact_orders", "market_basket", "cohort_retention")
+
 
-    This is how the reports are meant to be served: the load precomputes
-    the aggregates once, and each report is a small plan over them.
+def reports_over(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The eight warehouse reports over stored tables, each a small plan of its own.
+
+    Aggregate rows without a product dimension row, cohort, period or customer
+    type can't be reported on; only the table counts include them.
     """
-    recurrence = store.read("customer_recurrence")
-    retention = store.read("cohort_retention")
-    products = store.read("dim_product")
+    products = tables["dim_product"]
+    keys = products.select("product_key")
+    recurrence = tables["customer_recurrence"].where("customer_type IS NOT NULL")
+    retention = tables["cohort_retention"].where("cohort_key IS NOT NULL AND period_number IS NOT NULL")
+    margins = tables["product_margin"].join(keys, "product_key", "left_semi")
+    pairs = tables["market_basket"]
+    for side in ("product_key_a", "product_key_b"):
+        pairs = pairs.join(keys.withColumnRenamed("product_key", side), side, "left_semi")
     summary = rep.recurrence_summary(recurrence)
     top = rep.top_cohorts(retention)
     return {
         "recurrence_summary": summary,
         "revenue_share": rep.revenue_share(summary),
-        "margin_volatility": rep.margin_volatility(store.read("product_margin"), products),
-        "top_product_pairs": rep.top_product_pairs(store.read("market_basket"), products),
+        "margin_volatility": rep.margin_volatility(margins, products),
+        "top_product_pairs": rep.top_product_pairs(pairs, products),
         "top_cohorts": top,
         "top_cohort_curves": rep.top_cohort_curves(retention, top),
         "customer_lifetime_value": rep.customer_lifetime_value(retention),
-        "warehouse_counts": counts(
-            store,
-            ("dim_customer", "dim_product", "fact_sales", "fact_orders", "market_basket", "cohort_retention"),
-        ),
+        "warehouse_counts": rep.warehouse_counts({name: tables[name] for name in COUNTED_TABLES}),
     }
+
+
+def reports(store: TableStore) -> dict[str, DataFrame]:
+    """The warehouse reports, read from the tables of a store."""
+    aggregates = ("product_margin", "customer_recurrence")
+    return reports_over({name: store.read(name) for name in (*COUNTED_TABLES, *aggregates)})
