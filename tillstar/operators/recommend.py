@@ -32,17 +32,17 @@ def _recommend(film: DataFrame, rentals: DataFrame, k: int) -> DataFrame:
     """
     ensure_checkpoint_dir(rentals.sparkSession)
     seen = rentals.groupBy(*PAIR).agg(F.count("*").cast("float").alias("times")).checkpoint()
-    als = ALS(
-        userCol="customer_id", itemCol="film_id", ratingCol="times", implicitPrefs=True, rank=16, maxIter=10,
-        regParam=0.1, alpha=2.0, seed=7,
-    )
-    model = als.fit(seen)
     # Bands of up to 16, 64, 256, ... films.
     band = F.greatest(F.lit(2), F.ceil(F.log(4.0, F.count("*")))).cast("int")
     renters = seen.groupBy("customer_id").agg(band.alias("band")).checkpoint()
     bands = [row.band for row in renters.select("band").distinct().collect()]
     if not bands:
         return rentals.sparkSession.createDataFrame([], "customer_id long, rank int, film_id long, score double")
+    als = ALS(
+        userCol="customer_id", itemCol="film_id", ratingCol="times", implicitPrefs=True, rank=8, maxIter=10,
+        regParam=0.5, alpha=1.0, seed=7,
+    )
+    model = als.fit(seen)
     ranked = [model.recommendForUserSubset(renters.where(F.col("band") == b), 4**b + k) for b in bands]
     liked = (
         reduce(DataFrame.unionAll, ranked)
