@@ -196,33 +196,3 @@ def bounds_from(current: DataFrame) -> DataFrame:
         F.min("order_date").cast("date").alias("min_order_date"),
         F.max("order_date").cast("date").alias("max_order_date"),
     )
-
-
-def extract_order_details(
-    header: DataFrame,
-    detail: DataFrame,
-    product: DataFrame,
-    subcategory: DataFrame,
-    status: int = COMPLETED_STATUS,
-) -> DataFrame:
-    """Lines of completed orders with header and product attributes."""
-    return details_from(current_headers(header), distinct_lines(detail), product, subcategory, status)
-
-
-def extract_order_headers(
-    header: DataFrame, detail: DataFrame, status: int = COMPLETED_STATUS
-) -> DataFrame:
-    """Completed orders with their amounts and line count; line-less orders drop."""
-    return headers_from(current_headers(header), distinct_lines(detail), status)
-
-
-def first_orders(header: DataFrame, status: int = COMPLETED_STATUS) -> DataFrame:
-    """Earliest completed order date per customer, dropped orders included."""
-    return first_orders_from(
-        current_order_headers(header, ["sales_order_id", "status", "customer_id", "order_date"]), status
-    )
-
-
-def order_date_bounds(header: DataFrame) -> DataFrame:
-    """One row: first and last order date over current headers of any status."""
-    return bounds_from(current_order_headers(header, ["sales_order_id", "order_date"]))

@@ -55,12 +55,6 @@ def order_line_rules(df: DataFrame) -> list[tuple[str, Column]]:
     return rules
 
 
-def validate_order_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``is_valid`` and the ``reasons`` it is rejected for."""
-    checked = split_by_rules(lines, order_line_rules(lines))
-    return checked.select("sales_order_id", "sales_order_detail_id", "is_valid", "reasons")
-
-
 def conform_rules(
     df: DataFrame,
     schema: T.StructType,

@@ -35,15 +35,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the configured shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(work_dir(spark) + "/rdd-checkpoints")
-
-
-RECOMMENDED_CONF: dict[str, str] = {
-    # Adaptive execution: coalesces small shuffle partitions, splits skewed
-    # join partitions and turns joins into broadcasts only after measuring
-    # the build side at runtime.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-}
