@@ -6,11 +6,13 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -200,6 +202,44 @@ def test_lines_near_an_earlier_one_go(spark, prose):
     assert (bands[0] == bands[1]).any(axis=1).mean() > 0.95
 
 
+def test_similar_lines_of_a_large_template_are_all_linked(spark):
+    rng = random.Random(6)
+    template = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=150))
+    lines = []
+    for _ in range(400):
+        line = template + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=26))
+        lines += [line, line[:-12] + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12))]
+    bands = line_dedup.signature_bands(lines)
+    alike = [i for i in range(0, len(lines), 2) if line_dedup.similarity(lines[i], lines[i + 1]) >= 0.8]
+    met = {i for i in alike if (bands[i] == bands[i + 1]).any()}
+    assert len(met) > 350 and line_dedup.similarity(lines[0], lines[2]) < 0.8
+    keys = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
+    keys = [key - (key >> 63 << 64) for key in keys]
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
+    links = line_dedup.similar_lines(docs, similarity_from=0.8, min_chars=16)
+    root = {r.node: r.root for r in components.components(links).collect()}
+    assert all(root.get(keys[i], i) == root.get(keys[i + 1]) for i in met)
+    assert all(line_dedup.similarity(*(lines[keys.index(k)] for k in link)) >= 0.8 for link in links.collect())
+
+
+def test_any_two_lines_of_a_band_meet_in_a_group(monkeypatch):
+    monkeypatch.setattr(line_dedup, "GROUP", 6)
+    sizes = [1, 2, 6, 7, 20, 1, 3]
+    rows = [(band, 100 * band + i) for band, n in enumerate(sizes) for i in range(n) for _ in range(1 + i % 2)]
+    for step in (1, 4, 100):
+        batches = [
+            pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows[at : at + step])], ["band", "key"])
+            for at in range(0, len(rows), step)
+        ]
+        groups = {}
+        for batch in line_dedup.groups_to_compare(iter(batches)):
+            for row in batch.to_pylist():
+                groups.setdefault(row["group"], []).append(row["key"])
+        assert max(map(len, groups.values())) == 6
+        met = {pair for keys in groups.values() for pair in itertools.combinations(sorted(keys), 2)}
+        assert met == {(a, b) for band, a in rows for other, b in rows if band == other and a < b}
+
+
 def test_article_text_without_template(spark):
     share = "<div><ul><li>Send this on</li></ul></div>"
     page = (

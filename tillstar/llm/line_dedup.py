@@ -1,14 +1,16 @@
 """Keeps one of all lines that say nearly the same, over a whole corpus.
 
-Lines get MinHash signatures of their character shingles. Lines that agree in
-a band of the signature are compared by exact Jaccard similarity, similar ones
-are joined into components, and of each component the first line stays.
+Lines get MinHash signatures of their character shingles. All lines that agree
+in a band of the signature are compared by exact Jaccard similarity, similar
+ones are joined into components, and of each component the first line stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ SHINGLE = 8
 BANDS, ROWS = 12, 5
 #: Characters hashed at a time: the arrays stay in the processor's cache.
 BLOCK = 1 << 17
+#: Lines compared in one group; a band with more is cut into blocks that meet in pairs.
+GROUP = 4096
 #: Stands for a missing document id, so rows without one come last.
 NO_ID = (1 << 63) - 1
 
@@ -81,36 +85,103 @@ def _lines(text: Column, min_chars: int) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.length(line) >= min_chars)
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs each line with the first and with the previous line of its band.
+def _bitmaps(lines: list[str]) -> np.ndarray:
+    """A row of bits for each line, flipped once by each of its different shingles.
 
-    The rows come sorted by band and line; a band may span many batches.
+    Two rows differ in at most as many bits as shingles are in only one of the lines.
     """
-    band = first = before = None
+    width = max(6, (4 * max(map(len, lines))).bit_length())
+    rows = np.empty((len(lines), 1 << width - 6), np.uint64)
+    for row, line in zip(rows, lines):
+        codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32)
+        places = np.unique(_shingle_hashes(codes)) * np.uint32(0x9E3779B1) >> np.uint32(32 - min(width, 32))
+        row[:] = np.packbits((np.bincount(places, minlength=1 << width) & 1).astype(np.uint8)).view(np.uint64)
+    return rows
+
+
+def links_within(lines: list[str], similarity_from: float) -> list[tuple[int, int]]:
+    """Places of similar lines, so that links join any two that are similar.
+
+    The links are those of a walk from each line to all similar ones that no
+    walk has reached yet. So there are fewer links than lines, and among many
+    copies few comparisons. Lines whose bitmaps differ in more places than
+    similar lines can have different shingles need no exact comparison.
+    """
+    if len(lines) == 2:
+        return [(0, 1)] if similarity(*lines) >= similarity_from else []
+    bits, sizes = _bitmaps(lines), np.array([len(_shingles(line)) for line in lines])
+    apart = (1 - similarity_from) / (1 + similarity_from) + 1e-9
+    left, bits_left, links, reached = np.arange(len(lines)), bits, [], []
+    while len(left):
+        if not reached:
+            reached.append(int(left[0]))
+            left, bits_left = left[1:], bits_left[1:]
+        at = reached.pop()
+        differ = np.bitwise_count(bits_left ^ bits[at]).sum(axis=1, dtype=np.int64)
+        close = np.flatnonzero(differ <= apart * (sizes[left] + sizes[at]))
+        found = [i for i in close.tolist() if similarity(lines[at], lines[left[i]]) >= similarity_from]
+        if found:
+            reached += left[found].tolist()
+            links += [(at, i) for i in left[found].tolist()]
+            left, bits_left = np.delete(left, found), np.delete(bits_left, found, axis=0)
+    return links
+
+
+def _grouped(bands: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The groups of whole bands, whose rows come sorted by band and line."""
+
+    def numbered(keys: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+        mixed = (keys.view(np.uint64) ^ keys.view(np.uint64) >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
+        numbers = np.add.reduceat(mixed ^ mixed >> np.uint64(29), begins).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(np.repeat(numbers, sizes)), pa.array(keys)], ["group", "key"])
+
+    new = np.ones(len(keys), bool)
+    new[1:] = (bands[1:] != bands[:-1]) | (keys[1:] != keys[:-1])
+    bands, keys = bands[new], keys[new]
+    begins = np.flatnonzero(np.concatenate(([True], bands[1:] != bands[:-1])))
+    sizes = np.diff(np.append(begins, len(keys)))
+    small = (sizes > 1) & (sizes <= GROUP)
+    if small.any():
+        yield numbered(keys[np.repeat(small, sizes)], np.cumsum(sizes[small]) - sizes[small], sizes[small])
+    for i in np.flatnonzero(sizes > GROUP):
+        band = keys[begins[i] : begins[i] + sizes[i]]
+        blocks = [band[at : at + GROUP // 2] for at in range(0, len(band), GROUP // 2)]
+        for pair in combinations(blocks, 2):
+            both = np.concatenate(pair)
+            yield numbered(both, np.array([0]), np.array([len(both)]))
+
+
+def groups_to_compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Groups of lines in which any two lines of a band meet.
+
+    The rows come sorted by band and line; a band may span many batches. Bands
+    with the same lines make the same group.
+    """
+    held: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
         bands, keys = (np.asarray(batch[name]) for name in ("band", "key"))
         if not len(bands):
             continue
-        begins = np.flatnonzero(np.concatenate(([bands[0] != band], bands[1:] != bands[:-1])))
-        firsts = np.full(len(keys), first if first is not None else 0, np.int64)
-        if len(begins):
-            at = np.zeros(len(keys), np.int64)
-            at[begins] = begins
-            at = np.maximum.accumulate(at)
-            inside = np.arange(len(keys)) >= begins[0]
-            firsts[inside] = keys[at[inside]]
-        previous = np.concatenate(([before if before is not None else 0], keys[:-1]))
-        follows = np.ones(len(keys), bool)
-        follows[begins] = False
-        a = np.concatenate((keys[follows], keys[follows]))
-        b = np.concatenate((firsts[follows], previous[follows]))
-        pairs = np.unique(np.stack((a, b), axis=1)[a != b], axis=0)
-        band, first, before = bands[-1], firsts[-1], keys[-1]
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        # The last band may go on in the next batch.
+        last = int(np.searchsorted(bands, bands[-1]))
+        if last or held and held[0][0][0] != bands[0]:
+            held.append((bands[:last], keys[:last]))
+            yield from _grouped(*map(np.concatenate, zip(*held)))
+            held = []
+        held.append((bands[last:], keys[last:]))
+    if held:
+        yield from _grouped(*map(np.concatenate, zip(*held)))
+
+
+def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
 def similar_lines(documents: DataFrame, *, similarity_from: float, min_chars: int) -> DataFrame:
-    """Links ``a``, ``b`` between the hashes of different lines that are similar."""
+    """Links ``a``, ``b`` between hashes of similar lines.
+
+    Any two similar lines that agree in a band are joined, directly or over others.
+    """
 
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -132,20 +203,25 @@ def similar_lines(documents: DataFrame, *, similarity_from: float, min_chars: in
                 part = slice(start, start + 100_000)
                 yield pa.RecordBatch.from_arrays([pa.array(bands[part]), pa.array(repeated[part])], ["band", "key"])
 
-    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = [similarity(a, b) >= similarity_from for a, b in zip(*(batch[c].to_pylist() for c in ("x", "y")))]
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("group", "key", "line"))))
+        links: list[tuple[int, int]] = []
+        for _, group in groupby(rows, itemgetter(0)):
+            _, keys, lines = zip(*group)
+            links += [(keys[a], keys[b]) for a, b in links_within(lines, similarity_from)]
+            if len(links) >= 10_000:
+                yield _link_batch(links)
+                links = []
+        yield _link_batch(links)
 
     bands = documents.select("text").mapInArrow(banded, "band long, key long")
-    pairs = bands.repartition("band").sortWithinPartitions("band", "key").mapInArrow(_candidates, "a long, b long")
-    pairs = settle(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    wanted = settle(pairs.select(F.col("a").alias("key")).unionAll(pairs.select("b")).distinct(), "paired-lines")
+    groups = bands.repartition("band").sortWithinPartitions("band", "key").mapInArrow(groups_to_compare, "group long, key long")
+    groups = settle(groups.distinct(), "line-groups")
     lines = documents.select(F.explode(_lines(F.col("text"), min_chars)).alias("line"))
-    texts = lines.select(F.xxhash64("line").alias("key"), "line").join(wanted, "key", "left_semi")
-    texts = settle(texts.dropDuplicates(["key"]), "paired-line-texts")
-    of_a, of_b = (texts.select(F.col("key").alias(k), F.col("line").alias(v)) for k, v in (("a", "x"), ("b", "y")))
-    return pairs.join(of_a, "a").join(of_b, "b").mapInArrow(verified, "a long, b long")
+    texts = lines.select(F.xxhash64("line").alias("key"), "line").join(groups.select("key").distinct(), "key", "left_semi")
+    texts = settle(texts.dropDuplicates(["key"]), "grouped-line-texts")
+    met = groups.join(texts, "key").select("group", "key", "line").repartition("group").sortWithinPartitions("group")
+    return met.mapInArrow(linked, "a long, b long")
 
 
 def dedup_lines(documents: DataFrame, *, similarity_from: float = 0.8, min_chars: int = 16) -> DataFrame:
