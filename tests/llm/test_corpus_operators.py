@@ -195,13 +195,20 @@ def test_lines_near_an_earlier_one_go(spark, prose):
     assert out.columns == docs.columns and out.count() == docs.count()
     text = {r.doc_id: r.text for r in out.collect()}
     assert text[0] == f"{line}\nfirst of its kind here\nok"
-    assert (text[1], text[2], text[3], text[500], text[501]) == ("ok", "", "", None, "")
+    assert (text[1], text[2], text[3], text[500], text[501]) == ("", "", "", None, "")
     edited = [t.replace(" ", " q ", 1) for t in prose if len(t) > 100]
     pairs = [(a, b) for a, b in zip((t for t in prose if len(t) > 100), edited) if line_dedup.similarity(a, b) >= 0.8]
     bands = [line_dedup.signature_bands(list(side)) for side in zip(*pairs)]
     assert (bands[0] == bands[1]).any(axis=1).mean() > 0.95
 
 
+def test_equal_short_lines_stay_once(spark):
+    texts = ["你好，世界。\n\nyes\nyes", "no\n \t\r\n\n你好，世界。\nyes!", "yes\n\nno"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs).collect()}
+    assert out == {0: "你好，世界。\n\nyes", 1: "no\n \t\r\n\nyes!", 2: ""}
+
+
 def test_similar_lines_of_a_large_template_are_all_linked(spark):
     rng = random.Random(6)
     template = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=150))

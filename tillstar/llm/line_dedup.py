@@ -3,11 +3,12 @@
 Lines get MinHash signatures of their character shingles. All lines that agree
 in a band of the signature are compared by exact Jaccard similarity, similar
 ones are joined into components, and of each component the first line stays.
+Shorter lines are repeats only if they are equal.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import combinations, groupby
 from operator import itemgetter
@@ -81,8 +82,8 @@ def similarity(a: str, b: str) -> float:
     return common / (len(one) + len(two) - common)
 
 
-def _lines(text: Column, min_chars: int) -> Column:
-    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.length(line) >= min_chars)
+def _lines(text: Column, wanted: Callable[[Column], Column]) -> Column:
+    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), wanted)
 
 
 def _bitmaps(lines: list[str]) -> np.ndarray:
@@ -217,7 +218,8 @@ def similar_lines(documents: DataFrame, *, similarity_from: float, min_chars: in
     bands = documents.select("text").mapInArrow(banded, "band long, key long")
     groups = bands.repartition("band").sortWithinPartitions("band", "key").mapInArrow(groups_to_compare, "group long, key long")
     groups = settle(groups.distinct(), "line-groups")
-    lines = documents.select(F.explode(_lines(F.col("text"), min_chars)).alias("line"))
+    long_lines = _lines(F.col("text"), lambda line: F.length(line) >= min_chars)
+    lines = documents.select(F.explode(long_lines).alias("line"))
     texts = lines.select(F.xxhash64("line").alias("key"), "line").join(groups.select("key").distinct(), "key", "left_semi")
     texts = settle(texts.dropDuplicates(["key"]), "grouped-line-texts")
     met = groups.join(texts, "key").select("group", "key", "line").repartition("group").sortWithinPartitions("group")
@@ -229,9 +231,10 @@ def dedup_lines(documents: DataFrame, *, similarity_from: float = 0.8, min_chars
 
     Of each component of lines linked by a similarity of ``similarity_from``
     or more, the first line of the document with the smallest ``doc_id`` stays.
-    Lines shorter than ``min_chars`` stay as they are: among so few characters,
-    equal lines are common by chance. All rows and columns are returned; a
-    document whose lines all stand elsewhere keeps an empty text.
+    Lines shorter than ``min_chars`` have too few shingles to be nearly the
+    same; of equal ones the first stays. Lines of white space alone separate
+    paragraphs and all stay. All rows and columns are returned; a document
+    whose lines all stand elsewhere keeps an empty text.
 
     A null text stays null. Rows with the same ``doc_id`` count as one document,
     so repeated rows stay equal; rows without an id count as the last document.
@@ -239,7 +242,8 @@ def dedup_lines(documents: DataFrame, *, similarity_from: float = 0.8, min_chars
     links = similar_lines(documents, similarity_from=similarity_from, min_chars=min_chars)
     groups = components(links)
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    lines = documents.select(doc.alias("doc"), F.explode(_lines(F.col("text"), min_chars)).alias("line"))
+    filled = _lines(F.col("text"), lambda line: F.ltrim(line, F.lit(" \t\r\f\v")) != "")
+    lines = documents.select(doc.alias("doc"), F.explode(filled).alias("line"))
     lines = lines.select("doc", F.xxhash64("line").alias("key"))
     grouped = settle(
         lines.join(groups, lines["key"] == groups["node"], "left").select(
@@ -268,7 +272,7 @@ def dedup_lines(documents: DataFrame, *, similarity_from: float = 0.8, min_chars
     def _without_repeats(text: str, marked: dict[int, int | None]) -> str:
         kept, done = [], set()
         for line in text.split("\n"):
-            if len(line) >= min_chars:
+            if line:
                 key = xxhash.xxh64_intdigest(line.encode("utf-8", "replace"), 42)
                 key -= (key >> 63) << 64
                 if key in marked:
