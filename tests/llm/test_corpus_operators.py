@@ -260,6 +260,15 @@ def test_article_text_without_template(spark):
     assert out[90] == "" and out[91].startswith("a")
 
 
+def test_template_is_a_share_of_the_hosts_pages(spark):
+    quoted, box = "<table><tr><td>Quoted</table>", "<div>On every page</div>"
+    rows = [(i, f"http://large.org/{i}", f"<p>Long text of page {i}{quoted if i < 12 else ''}") for i in range(80)]
+    rows += [(100 + i, f"http://small.org/{i}", f"<p>Long text of page {i}{box}") for i in range(4)]
+    out = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out[3] == "Long text of page 3\nQuoted"
+    assert out[101] == "Long text of page 1"
+
+
 @pytest.mark.parametrize(("model", "label"), [(toxicity, "toxic"), (quality, "quality")])
 def test_held_out_labels(spark, model, label):
     docs, labels = (spark.read.parquet(os.path.join(sample("sf0.1"), f"{t}.parquet")) for t in ("documents", "labels"))

@@ -147,9 +147,10 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for host, key, html in zip(*(batch[name].to_pylist() for name in ("host", "key", "html"))):
             page = Page(html)
-            if found := page.containers():
+            if page.blocks:
                 body = xxhash.xxh64_intdigest(page.text().encode("utf-8", "replace")) >> 1
-                rows += [(host, key, body, container) for container in sorted(found)]
+                # A page without containers counts among its host's pages.
+                rows += [(host, key, body, container) for container in sorted(page.containers()) or [None]]
         columns = list(zip(*rows)) or [[]] * 4
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.int64()))],
@@ -169,13 +170,14 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def main_text(pages: DataFrame, *, min_pages: int = 10) -> DataFrame:
+def main_text(pages: DataFrame, *, share: float = 0.2, min_pages: int = 3) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of each row of ``pages``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``. A container is template if
-    it stands on at least ``min_pages`` pages of a host with different text, so
-    copies of one page don't make its article a template. Blocks stand in page
-    order, one on each line, with single spaces.
+    it stands on at least a ``share`` of its host's pages, and on ``min_pages``.
+    Pages with the same text count once, so copies of one page don't make its
+    article a template. Blocks stand in page order, one on each line, with
+    single spaces.
 
     Null and empty html gives an empty text; pages without a readable url form
     a host; repeated rows each get a row and other columns are ignored.
@@ -191,12 +193,17 @@ def main_text(pages: DataFrame, *, min_pages: int = 10) -> DataFrame:
         rows.select("host", "key", "html").mapInArrow(_hashed, "host string, key long, body long, container long"),
         "page-containers",
     )
+    hosts = found.select("host", "body").distinct().groupBy("host").agg(F.count("*").alias("of_host"))
     recurring = (
-        found.select("host", "container", "body")
+        found.where("container is not null")
+        .select("host", "container", "body")
         .distinct()
         .groupBy("host", "container")
         .agg(F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= min_pages)
+        .join(hosts, "host")
+        .where(F.col("n_pages") >= share * F.col("of_host"))
+        .select("host", "container")
     )
     # Written first, so that the pages move only if many hold a template.
     templates = settle(
