@@ -269,6 +269,17 @@ def test_template_is_a_share_of_the_hosts_pages(spark):
     assert out[101] == "Long text of page 1"
 
 
+def test_template_goes_from_pages_shorter_than_it(spark):
+    box = "<div>About this site and the people who write it</div>"
+    texts = [f"Page {i} has a text that is quite a bit longer than the box beside it" for i in range(5)] + ["Short"]
+    rows = [(i, f"http://a.org/{i}", f"<p>{text}{box}") for i, text in enumerate(texts)]
+    # An article with changing surroundings is not template.
+    rows += [(10 + i, f"http://b.org/{i}", f"<div>{texts[0]}</div><p>Seen {i} times") for i in range(5)]
+    out = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [out[i] for i in range(6)] == texts
+    assert out[12] == f"{texts[0]}\nSeen 2 times"
+
+
 @pytest.mark.parametrize(("model", "label"), [(toxicity, "toxic"), (quality, "quality")])
 def test_held_out_labels(spark, model, label):
     docs, labels = (spark.read.parquet(os.path.join(sample("sf0.1"), f"{t}.parquet")) for t in ("documents", "labels"))

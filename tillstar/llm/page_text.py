@@ -127,14 +127,14 @@ class Page(HTMLParser):
             self.tokens.append(text)
         self.pieces.clear()
 
-    def containers(self) -> set[int]:
-        """Hashes of the containers that hold text, but less than half of the page's."""
+    def containers(self) -> dict[int, bool]:
+        """Hashes of the containers that hold text, and whether it is less than half of the page's."""
         size: dict[int, int] = {}
         for text, _, around in self.blocks:
             for number in around:
                 size[number] = size.get(number, 0) + len(text)
         half = sum(len(text) for text, _, _ in self.blocks) / 2
-        return {self.hashes[number] for number, n in size.items() if n < half}
+        return {self.hashes[number]: n < half for number, n in size.items()}
 
     def text(self, template: frozenset[int] = frozenset()) -> str:
         """The blocks outside the ``template`` containers, one on each line."""
@@ -150,11 +150,12 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if page.blocks:
                 body = xxhash.xxh64_intdigest(page.text().encode("utf-8", "replace")) >> 1
                 # A page without containers counts among its host's pages.
-                rows += [(host, key, body, container) for container in sorted(page.containers()) or [None]]
-        columns = list(zip(*rows)) or [[]] * 4
+                found = sorted(page.containers().items()) or [(None, False)]
+                rows += [(host, key, body, container, minor) for container, minor in found]
+        columns = list(zip(*rows)) or [[]] * 5
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.int64()))],
-            ["host", "key", "body", "container"],
+            [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()))],
+            ["host", "key", "body", "container", "minor"],
         )
 
 
@@ -174,7 +175,8 @@ def main_text(pages: DataFrame, *, share: float = 0.2, min_pages: int = 3) -> Da
     """``page_id``, ``url``, ``text`` and ``n_chars`` of each row of ``pages``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``. A container is template if
-    it stands on at least a ``share`` of its host's pages, and on ``min_pages``.
+    it stands on at least a ``share`` of its host's pages, and on ``min_pages``
+    where it holds less than half of the text; it is then left out on all pages.
     Pages with the same text count once, so copies of one page don't make its
     article a template. Blocks stand in page order, one on each line, with
     single spaces.
@@ -190,17 +192,17 @@ def main_text(pages: DataFrame, *, share: float = 0.2, min_pages: int = 3) -> Da
         F.xxhash64("url", "html").alias("key"),
     )
     found = settle(
-        rows.select("host", "key", "html").mapInArrow(_hashed, "host string, key long, body long, container long"),
+        rows.select("host", "key", "html").mapInArrow(_hashed, "host string, key long, body long, container long, minor boolean"),
         "page-containers",
     )
     hosts = found.select("host", "body").distinct().groupBy("host").agg(F.count("*").alias("of_host"))
     recurring = (
         found.where("container is not null")
-        .select("host", "container", "body")
+        .select("host", "container", "body", "minor")
         .distinct()
         .groupBy("host", "container")
-        .agg(F.count("*").alias("n_pages"))
-        .where(F.col("n_pages") >= min_pages)
+        .agg(F.count("*").alias("n_pages"), F.count_if("minor").alias("n_minor"))
+        .where(F.col("n_minor") >= min_pages)
         .join(hosts, "host")
         .where(F.col("n_pages") >= share * F.col("of_host"))
         .select("host", "container")
