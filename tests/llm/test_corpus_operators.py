@@ -57,7 +57,7 @@ def prose():
 
 def test_benchmark_passages_match_brute_force(spark, prose):
     items = [(1, prose[3]), (2, " ".join(prose[4].split()[:4])), (3, None), (4, " ,"), (5, prose[3]), (None, "x y")]
-    texts = prose + [prose[0] + " " + prose[3].upper() + " " + prose[1], "the " * 30]
+    texts = prose + [prose[0] + " " + prose[3].upper() + " " + prose[1], "the " * 30, "in x y only"]
     docs = documents(spark, texts)
     windows = {}
     for item, text in items:

@@ -178,7 +178,7 @@ def _hits(marks: DataFrame, items: DataFrame, classes: list[tuple[int, int, int]
     )
     met = marks.join(
         F.broadcast(known), (marks["kind"] == known["k_kind"]) & (marks["hash"] == known["k_hash"]), "left"
-    ).where(F.col("item_id").isNotNull() | ((F.col("kind") == -1) if first else F.lit(False)))
+    ).where(F.col("k_kind").isNotNull() | ((F.col("kind") == -1) if first else F.lit(False)))
     # Written out for each window around the gram, without a lambda, this stays
     # in one generated loop with the join: no match copies its whole document.
     start = F.col("at") - F.col("back")
