@@ -209,6 +209,12 @@ def test_equal_short_lines_stay_once(spark):
     assert out == {0: "你好，世界。\n\nyes", 1: "no\n \t\r\n\nyes!", 2: ""}
 
 
+def test_documents_without_id_share_no_lines(spark):
+    rows = [(None, "only they have this line\none"), (None, "only they have this line\ntwo"), (7, "seven"), (None, "seven\nthree")]
+    out = [r.text for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted("\n".join(out).split("\n")) == ["one", "only they have this line", "seven", "three", "two"]
+
+
 def test_similar_lines_of_a_large_template_are_all_linked(spark):
     rng = random.Random(6)
     template = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=150))

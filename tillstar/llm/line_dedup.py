@@ -29,8 +29,6 @@ BANDS, ROWS = 12, 5
 BLOCK = 1 << 17
 #: Lines compared in one group; a band with more is cut into blocks that meet in pairs.
 GROUP = 4096
-#: Stands for a missing document id, so rows without one come last.
-NO_ID = (1 << 63) - 1
 
 _MULTIPLIERS = (np.random.default_rng(7).integers(0, 1 << 31, BANDS * ROWS, np.uint32) << np.uint32(1)) | np.uint32(1)
 
@@ -237,29 +235,38 @@ def dedup_lines(documents: DataFrame, *, similarity_from: float = 0.8, min_chars
     whose lines all stand elsewhere keeps an empty text.
 
     A null text stays null. Rows with the same ``doc_id`` count as one document,
-    so repeated rows stay equal; rows without an id count as the last document.
+    so repeated rows stay equal. Rows without an id come last, and those with the
+    same text count as one document.
     """
     links = similar_lines(documents, similarity_from=similarity_from, min_chars=min_chars)
     groups = components(links)
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    # A document is known by its id or, without one, by its text.
+    doc_id = F.col("doc_id").cast("long")
+    document = [doc_id.isNull().alias("unnamed"), F.coalesce(doc_id, F.xxhash64("text")).alias("doc")]
     filled = _lines(F.col("text"), lambda line: F.ltrim(line, F.lit(" \t\r\f\v")) != "")
-    lines = documents.select(doc.alias("doc"), F.explode(filled).alias("line"))
-    lines = lines.select("doc", F.xxhash64("line").alias("key"))
+    lines = documents.select(*document, F.explode(filled).alias("line"))
+    lines = lines.select("unnamed", "doc", F.xxhash64("line").alias("key"))
     grouped = settle(
         lines.join(groups, lines["key"] == groups["node"], "left").select(
-            "doc", "key", F.coalesce("root", "key").alias("component")
+            "unnamed", "doc", "key", F.coalesce("root", "key").alias("component")
         ),
         "line-components",
     )
-    repeated = (
-        grouped.groupBy("component").agg(F.min("doc").alias("first_doc"), F.count("*").alias("n")).where("n > 1").drop("n")
+    repeated = grouped.groupBy("component").agg(
+        F.min(F.when(~F.col("unnamed"), F.col("doc"))).alias("first_named"),
+        F.min(F.when(F.col("unnamed"), F.col("doc"))).alias("first_unnamed"),
+        F.count("*").alias("n"),
+    )
+    repeated = repeated.where("n > 1").drop("n")
+    is_first = F.when(F.col("first_named").isNull(), F.col("doc") == F.col("first_unnamed")).otherwise(
+        ~F.col("unnamed") & (F.col("doc") == F.col("first_named"))
     )
     # For each document its lines that stand elsewhere first, and the
     # components of which it keeps one line.
     marks = grouped.join(repeated, "component").select(
-        "doc", F.struct("key", F.when(F.col("doc") == F.col("first_doc"), F.col("component")).alias("keeps")).alias("mark")
+        "unnamed", "doc", F.struct("key", F.when(is_first, F.col("component")).alias("keeps")).alias("mark")
     )
-    marks = settle(marks.groupBy("doc").agg(F.collect_set("mark").alias("marks")), "repeated-lines")
+    marks = settle(marks.groupBy("unnamed", "doc").agg(F.collect_set("mark").alias("marks")), "repeated-lines")
 
     def rebuilt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -283,7 +290,7 @@ def dedup_lines(documents: DataFrame, *, similarity_from: float = 0.8, min_chars
         return "\n".join(kept)
 
     others = [c for c in documents.columns if c != "text"]
-    rows = documents.select(F.struct(*others).alias("row"), "text", doc.alias("doc"))
-    joined = rows.join(marks, "doc", "left").select("row", "text", "marks")
+    rows = documents.select(F.struct(*others).alias("row"), "text", *document)
+    joined = rows.join(marks, ["unnamed", "doc"], "left").select("row", "text", "marks")
     schema = joined.select("row", "text").schema
     return joined.mapInArrow(rebuilt, schema).select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in documents.columns))
