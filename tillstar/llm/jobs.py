@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import (
     decontaminate,
+    fill_middle,
+    language_model,
     license_scan,
     line_dedup,
     mixing,
     near_dedup,
     page_text,
     piecewise,
+    prefix_trie,
     quality,
     toxicity,
     warc,
@@ -90,3 +93,22 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every document, as its labels would have it."""
     documents = _table(spark, sf_dir, "documents")
     return quality.score_quality(documents, quality.train(documents, _table(spark, sf_dir, "labels")))
+
+
+def shared_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What conversations have in common from their start, and the words a prefix cache saves."""
+    return prefix_trie.prefix_trie(_table(spark, sf_dir, "conversations"))
+
+
+def fill_in_middle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document turned into a fill-in-the-middle example, by the digests of both texts."""
+    filled = fill_middle.fill_in_middle(_table(spark, sf_dir, "documents"))
+    back = fill_middle.restored(F.col("output"), F.col("form"))
+    return filled.select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2(back, 256).alias("restored_sha256")
+    )
+
+
+def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is by a language model of the corpus."""
+    return language_model.score_texts(_table(spark, sf_dir, "documents"))
