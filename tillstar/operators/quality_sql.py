@@ -127,18 +127,22 @@ SELECT sales_order_id, len(reasons) = 0 AS is_valid, reasons FROM r
 )
 
 ORDER_FEED_INGEST_SQL = (
-    "WITH v AS ("
-    + VALIDATE_ORDER_LINES_SQL
-    + """),
-h AS ("""
+    "WITH h AS ("
     + CONFORM_ORDER_HEADERS_SQL
     + """),
-cur_ids AS (SELECT DISTINCT sales_order_id FROM sales_order_header),
+cur AS (
+  SELECT sales_order_id, order_date, customer_id, online_order_flag,
+         row_number() OVER (PARTITION BY sales_order_id ORDER BY modified_date DESC) AS version
+  FROM sales_order_header),
 lines AS (SELECT DISTINCT ON (sales_order_detail_id) * FROM sales_order_detail),
 l AS (
-  SELECT lines.sales_order_detail_id,
-         coalesce(v.is_valid, true) AND lines.sales_order_id IN (SELECT sales_order_id FROM cur_ids) AS good
-  FROM lines LEFT JOIN v ON v.sales_order_detail_id = lines.sales_order_detail_id)
+  SELECT coalesce(
+           c.order_date IS NOT NULL AND c.customer_id IS NOT NULL AND c.online_order_flag IS NOT NULL
+           AND p.standard_cost >= 0 AND p.list_price IS NOT NULL
+           AND lines.order_qty > 0 AND lines.unit_price >= 0 AND lines.unit_price_discount IS NOT NULL, false) AS good
+  FROM lines
+  LEFT JOIN cur c ON c.sales_order_id = lines.sales_order_id AND c.version = 1
+  LEFT JOIN product p ON p.product_id = lines.product_id)
 SELECT 'sales_order_header' AS table_name,
        (SELECT count(*) FROM sales_order_header) AS rows_read,
        (SELECT count(*) FROM h WHERE is_valid) AS rows_staged,

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators import extracts as ext
 from tillstar.operators import quality
 from tillstar.plans.store import TableStore
 from tillstar.schemas import HEADER_REQUIRED, HEADER_TEXT_LIMITS, SOURCE_SCHEMAS
@@ -29,31 +28,30 @@ def check_headers(header: DataFrame) -> DataFrame:
     return quality.split_by_rules(current, rules)
 
 
-def check_lines(detail: DataFrame, header: DataFrame, product: DataFrame, subcategory: DataFrame) -> DataFrame:
-    """Distinct lines with ``is_valid`` and ``reasons``.
+def check_lines(detail: DataFrame, current: DataFrame, product: DataFrame) -> DataFrame:
+    """Distinct lines with ``is_valid`` and ``reasons``, whatever their order's status.
 
-    The line rules apply to the lines of completed orders with a known product
-    (the lines the warehouse would load); a line also fails,
-    with ``missing_order_header``, when its order has no current header.
-    Other lines (open orders, unknown products) pass: loading drops them.
+    A line needs a header among the ``current`` ones and a known product, and
+    with the values of both it must keep the rules of extracted order lines.
     """
-    current = ext.current_headers(header)
     lines = unique_order_lines(detail)
-    loadable = ext.details_from(current, ext.distinct_lines(detail), product, subcategory)
-    rule_checks = quality.split_by_rules(loadable, quality.order_line_rules(loadable)).select(
-        "sales_order_detail_id", F.col("reasons").alias("_rule_reasons")
-    )
-    known = current.select("sales_order_id", F.lit(True).alias("_has_header"))
-    checked = lines.join(rule_checks, "sales_order_detail_id", "left").join(known, "sales_order_id", "left")
-    reasons = F.concat(
-        F.coalesce(F.col("_rule_reasons"), F.array().cast("array<string>")),
-        F.when(F.col("_has_header").isNull(), F.array(F.lit("missing_order_header"))).otherwise(
-            F.array().cast("array<string>")
-        ),
-    )
-    return checked.select(*lines.columns, reasons.alias("reasons")).withColumn(
-        "is_valid", F.size("reasons") == 0
+    orders = current.select(
+        "sales_order_id",
+        F.struct("order_date", "customer_id", F.col("online_order_flag").alias("is_online")).alias("_order"),
     )
+    products = product.select("product_id", F.struct("standard_cost", "list_price").alias("_product"))
+    found = lines.join(orders, "sales_order_id", "left").join(products, "product_id", "left")
+    rules = [
+        ("missing_order_header", F.col("_order").isNull()),
+        ("unknown_product", F.col("_product").isNull()),
+    ]
+    looked_up = {"order_date": "_order", "customer_id": "_order", "is_online": "_order", "standard_cost": "_product", "list_price": "_product"}
+    # Values of a missing parent are not missing on their own.
+    full = found.select("*", "_order.*", "_product.*")
+    for name, broken in quality.order_line_rules(full):
+        parent = looked_up.get(name.removeprefix("missing_"))
+        rules.append((name, broken & F.col(parent).isNotNull() if parent else broken))
+    return quality.split_by_rules(full, rules).select(*lines.columns, "is_valid", "reasons")
 
 
 def order_feed_ingest(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
@@ -61,17 +59,19 @@ def order_feed_ingest(spark: SparkSession, source_dir: str, store: TableStore) -
     header = read_table(spark, source_dir, "sales_order_header")
     detail = read_table(spark, source_dir, "sales_order_detail")
     product = read_table(spark, source_dir, "product")
-    subcategory = read_table(spark, source_dir, "product_subcategory")
-    heads = check_headers(header)
-    lines = check_lines(detail, header, product, subcategory)
+    # Both feeds are checked once; what is staged or quarantined is read from the result.
     store.publish(
         {
-            "staged_order_header": heads.filter("is_valid").drop("is_valid", "reasons"),
-            "quarantined_order_header": heads.filter(~F.col("is_valid")).drop("is_valid"),
-            "staged_order_detail": lines.filter("is_valid").drop("is_valid", "reasons"),
-            "quarantined_order_detail": lines.filter(~F.col("is_valid")).drop("is_valid"),
+            "checked_order_header": check_headers(header),
+            "checked_order_detail": lambda written: check_lines(detail, written["checked_order_header"], product),
         }
     )
+    tables = {}
+    for feed in ("order_header", "order_detail"):
+        checked = store.read(f"checked_{feed}")
+        tables[f"staged_{feed}"] = checked.filter("is_valid").drop("is_valid", "reasons")
+        tables[f"quarantined_{feed}"] = checked.filter(~F.col("is_valid")).drop("is_valid")
+    store.publish(tables)
     n = F.count(F.lit(1))
     parts = []
     for table, raw in (("sales_order_header", header), ("sales_order_detail", detail)):

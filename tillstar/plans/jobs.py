@@ -284,12 +284,23 @@ def typed_source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "sales_order_header")
 
 
+def _quarantined(spark: SparkSession, name: str, checked: DataFrame) -> DataFrame:
+    """Store checked rows once, the rejected ones also apart; returns the stored rows."""
+    store = _store(spark, "quarantine")
+    store.publish(
+        {
+            f"checked_{name}": checked,
+            f"rejected_{name}": lambda written: written[f"checked_{name}"].filter(~F.col("is_valid")),
+        }
+    )
+    return store.read(f"checked_{name}")
+
+
 def validate_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rule check of every extracted line; rejected lines are quarantined."""
     lines = _star(spark, source_dir).order_details
     checked = quality.split_by_rules(lines, quality.order_line_rules(lines))
-    store = _store(spark, "quarantine")
-    store.publish({"rejected_order_lines": checked.filter(~F.col("is_valid"))})
+    checked = _quarantined(spark, "order_lines", checked)
     return checked.select("sales_order_id", "sales_order_detail_id", "is_valid", "reasons")
 
 
@@ -297,9 +308,7 @@ def conform_order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Schema check of every current header; rejected ones are quarantined."""
     # As stored: a value of another type is a finding here, not a failure.
     checked = ingest.check_headers(spark.read.parquet(table_path(source_dir, "sales_order_header")))
-    store = _store(spark, "quarantine")
-    store.publish({"rejected_order_headers": checked.filter(~F.col("is_valid"))})
-    return checked.select("sales_order_id", "is_valid", "reasons")
+    return _quarantined(spark, "order_headers", checked).select("sales_order_id", "is_valid", "reasons")
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
