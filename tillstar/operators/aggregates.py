@@ -64,8 +64,12 @@ def pair_counts(items: DataFrame, block_size: int = 1000) -> DataFrame:
 
 def market_basket(fact_sales: DataFrame) -> DataFrame:
     """Every co-bought product pair with its order count and support."""
-    n = basket_count(fact_sales)
-    return pair_counts(baskets(fact_sales)).select(
+    return with_support(pair_counts(baskets(fact_sales)), basket_count(fact_sales))
+
+
+def with_support(pairs: DataFrame, n: F.Column) -> DataFrame:
+    """Pair counts with their share of ``n`` orders."""
+    return pairs.select(
         "product_key_a",
         "product_key_b",
         "co_occurrences",

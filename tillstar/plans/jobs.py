@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import approx, audit, copies, fiscal, mining, models, quality, recommend, rentals, reports
 from tillstar.operators import dimensions as dims
+from tillstar.plans import increment
 from tillstar.plans import ingest
 from tillstar.plans import warehouse
 from tillstar.plans.star import Star
 from tillstar.plans.store import TableStore
-from tillstar.sources import feeds
+from tillstar.sources import feeds, text_dump
 from tillstar.session import fresh_dir
 from tillstar.sources.stored_tables import stored_tables
 from tillstar.sources.typed_scan import SourceTables, read_table, table_path
@@ -231,6 +232,28 @@ def aggregate_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+#: When the order rows were cut off for the first of two loads, and when the second one ran.
+FIRST_LOAD, SECOND_LOAD = datetime.datetime(2024, 7, 1), datetime.datetime(2025, 7, 1)
+
+
+def _loaded_twice(spark: SparkSession, source_dir: str) -> TableStore:
+    """A new store with the rows up to the first load, then brought up to date."""
+    tables, store = _src(spark, source_dir), _store(spark, "warehouse")
+    increment.load_new_orders(tables, store, FIRST_LOAD, before=FIRST_LOAD)
+    increment.load_new_orders(tables, store, SECOND_LOAD)
+    return store
+
+
+def incremental_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse, then only the order rows that arrived later; the order fact."""
+    return _loaded_twice(spark, source_dir).read("fact_orders")
+
+
+def warehouse_load_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many rows of the facts and aggregates date from which of two loads."""
+    return increment.load_times(_loaded_twice(spark, source_dir))
+
+
 # --------------------------------------------------------------- streaming
 
 
@@ -304,6 +327,12 @@ def validate_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return checked.select("sales_order_id", "sales_order_detail_id", "is_valid", "reasons")
 
 
+def source_db_extract(spark: SparkSession, source_dir: str, query: str = text_dump.ORDERS_WITH_LINES) -> DataFrame:
+    """Run an extract query on the order database, read from its text dump."""
+    dump = spark.read.parquet(table_path(source_dir, "source_dump"))
+    return text_dump.extract(dump, query, text_dump.ORDER_TABLES, _store(spark, "database"))
+
+
 def conform_order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Schema check of every current header; rejected ones are quarantined."""
     # As stored: a value of another type is a finding here, not a failure.

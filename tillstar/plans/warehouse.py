@@ -42,7 +42,8 @@ class MissingDimension(RuntimeError):
     """A load needs a dimension that has not been stored yet."""
 
 
-def _keyed(store: TableStore, name: str, batch: DataFrame, natural: str, key: str) -> DataFrame:
+def keyed_dimension(store: TableStore, name: str, batch: DataFrame, natural: str, key: str) -> DataFrame:
+    """``batch`` upserted into the stored dimension ``name``, whose keys stay."""
     prior = store.read_or_none(name)
     if prior is None:
         return dims.assign_keys(batch, natural, key)
@@ -57,7 +58,8 @@ def _replace_by_key(store: TableStore, name: str, batch: DataFrame, natural: str
     return prior.join(batch.select(natural), natural, "left_anti").unionByName(batch)
 
 
-def _stored_or_empty(store: TableStore, name: str, schema) -> DataFrame:
+def stored_or_empty(store: TableStore, name: str, schema) -> DataFrame:
+    """A stored table, or an empty one where none is stored yet."""
     df = store.read_or_none(name)
     return df if df is not None else store.spark.createDataFrame([], schema)
 
@@ -74,13 +76,13 @@ def _source_star(tables: SourceTables, star: Star | None) -> Star:
 def load_customer_dimension(tables: SourceTables, store: TableStore, star: Star | None = None) -> None:
     """Upsert the customer dimension (first load numbers in id order)."""
     batch = _source_star(tables, star).customer_attributes
-    store.publish({"dim_customer": _keyed(store, "dim_customer", batch, "customer_id", "customer_key")})
+    store.publish({"dim_customer": keyed_dimension(store, "dim_customer", batch, "customer_id", "customer_key")})
 
 
 def refresh_customer_aggregates(store: TableStore) -> None:
     """Recompute cohort retention and quarterly recurrence from stored facts."""
-    orders = _stored_or_empty(store, "fact_orders", FACT_ORDERS_SCHEMA)
-    lines = _stored_or_empty(store, "fact_sales", FACT_SALES_SCHEMA)
+    orders = stored_or_empty(store, "fact_orders", FACT_ORDERS_SCHEMA)
+    lines = stored_or_empty(store, "fact_sales", FACT_SALES_SCHEMA)
     customers = store.read("dim_customer")
     store.refresh_group(
         {
@@ -105,10 +107,10 @@ def sales_load(tables: SourceTables, store: TableStore, star: Star | None = None
     store.publish(
         {
             "dim_date": _replace_by_key(store, "dim_date", first.dim_date, "date_key"),
-            "dim_territory": _keyed(
+            "dim_territory": keyed_dimension(
                 store, "dim_territory", first.territories, "territory_id", "territory_key"
             ),
-            "dim_product": _keyed(
+            "dim_product": keyed_dimension(
                 store, "dim_product", first.product_attributes, "product_id", "product_key"
             ),
         }
