@@ -229,7 +229,7 @@ def test_similar_lines_of_a_large_template_are_all_linked(spark):
     keys = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
     keys = [key - (key >> 63 << 64) for key in keys]
     docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
-    links = line_dedup.similar_lines(docs, similarity_from=0.8, min_chars=16)
+    links = line_dedup.similar_lines(docs, similarity_from=0.8)
     root = {r.node: r.root for r in components.components(links).collect()}
     assert all(root.get(keys[i], i) == root.get(keys[i + 1]) for i in met)
     assert all(line_dedup.similarity(*(lines[keys.index(k)] for k in link)) >= 0.8 for link in links.collect())

@@ -3,7 +3,7 @@
 Lines get MinHash signatures of their character shingles. All lines that agree
 in a band of the signature are compared by exact Jaccard similarity, similar
 ones are joined into components, and of each component the first line stays.
-Shorter lines are repeats only if they are equal.
+Lines shorter than a shingle are repeats only if they are equal.
 """
 
 from __future__ import annotations
@@ -176,7 +176,7 @@ def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
-def similar_lines(documents: DataFrame, *, similarity_from: float, min_chars: int) -> DataFrame:
+def similar_lines(documents: DataFrame, *, similarity_from: float) -> DataFrame:
     """Links ``a``, ``b`` between hashes of similar lines.
 
     Any two similar lines that agree in a band are joined, directly or over others.
@@ -188,7 +188,7 @@ def similar_lines(documents: DataFrame, *, similarity_from: float, min_chars: in
             lines, keys = [], []
             for text in batch["text"].to_pylist():
                 for line in (text or "").split("\n"):
-                    if len(line) >= min_chars:
+                    if len(line) >= SHINGLE:
                         key = xxhash.xxh64_intdigest(line.encode("utf-8", "replace"), 42)
                         if key not in seen:
                             seen.add(key)
@@ -216,7 +216,7 @@ def similar_lines(documents: DataFrame, *, similarity_from: float, min_chars: in
     bands = documents.select("text").mapInArrow(banded, "band long, key long")
     groups = bands.repartition("band").sortWithinPartitions("band", "key").mapInArrow(groups_to_compare, "group long, key long")
     groups = settle(groups.distinct(), "line-groups")
-    long_lines = _lines(F.col("text"), lambda line: F.length(line) >= min_chars)
+    long_lines = _lines(F.col("text"), lambda line: F.length(line) >= SHINGLE)
     lines = documents.select(F.explode(long_lines).alias("line"))
     texts = lines.select(F.xxhash64("line").alias("key"), "line").join(groups.select("key").distinct(), "key", "left_semi")
     texts = settle(texts.dropDuplicates(["key"]), "grouped-line-texts")
@@ -224,13 +224,13 @@ def similar_lines(documents: DataFrame, *, similarity_from: float, min_chars: in
     return met.mapInArrow(linked, "a long, b long")
 
 
-def dedup_lines(documents: DataFrame, *, similarity_from: float = 0.8, min_chars: int = 16) -> DataFrame:
+def dedup_lines(documents: DataFrame, *, similarity_from: float = 0.8) -> DataFrame:
     """``documents`` with repeated and nearly repeated lines taken out of ``text``.
 
     Of each component of lines linked by a similarity of ``similarity_from``
     or more, the first line of the document with the smallest ``doc_id`` stays.
-    Lines shorter than ``min_chars`` have too few shingles to be nearly the
-    same; of equal ones the first stays. Lines of white space alone separate
+    Lines of fewer than ``SHINGLE`` characters have no shingle to compare; of
+    equal ones the first stays. Lines of white space alone separate
     paragraphs and all stay. All rows and columns are returned; a document
     whose lines all stand elsewhere keeps an empty text.
 
@@ -238,7 +238,7 @@ def dedup_lines(documents: DataFrame, *, similarity_from: float = 0.8, min_chars
     so repeated rows stay equal. Rows without an id come last, and those with the
     same text count as one document.
     """
-    links = similar_lines(documents, similarity_from=similarity_from, min_chars=min_chars)
+    links = similar_lines(documents, similarity_from=similarity_from)
     groups = components(links)
     # A document is known by its id or, without one, by its text.
     doc_id = F.col("doc_id").cast("long")
@@ -257,7 +257,8 @@ def dedup_lines(documents: DataFrame, *, similarity_from: float = 0.8, min_chars
         F.min(F.when(F.col("unnamed"), F.col("doc"))).alias("first_unnamed"),
         F.count("*").alias("n"),
     )
-    repeated = repeated.where("n > 1").drop("n")
+    # Written first: a component of very many lines can then be split among tasks.
+    repeated = settle(repeated.where("n > 1").drop("n"), "repeated-components")
     is_first = F.when(F.col("first_named").isNull(), F.col("doc") == F.col("first_unnamed")).otherwise(
         ~F.col("unnamed") & (F.col("doc") == F.col("first_named"))
     )
