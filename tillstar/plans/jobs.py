@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators import approx, audit, copies, fiscal, mining, models, quality, recommend, rentals, reports
+from tillstar.operators import approx, audit, copies, fiscal, mining, models, quality, recommend, rentals, reports, trends
 from tillstar.operators import dimensions as dims
 from tillstar.plans import increment
 from tillstar.plans import ingest
@@ -172,6 +172,17 @@ def fiscal_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return fiscal.fiscal_sales_summary(star.fact_sales, star.dim_date, star.dim_territory, star.dim_product)
 
 
+def time_to_second_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cohort, the share of customers still to order again after so many days."""
+    star = _star(spark, source_dir)
+    return trends.time_to_second_order(star.fact_orders, star.dim_customer)
+
+
+def margin_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of months in which a product's margin was steady."""
+    return trends.margin_change_points(_star(spark, source_dir).product_margin)
+
+
 # -------------------------------------------------- tables of an earlier load
 
 
