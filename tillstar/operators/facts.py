@@ -40,6 +40,20 @@ def resolve_keys(
     return out.withColumn("reason", F.when(reason != "", reason))
 
 
+#: What the sales fact needs of an extracted line.
+DETAIL_COLUMNS = [
+    "sales_order_id",
+    "sales_order_detail_id",
+    "order_date",
+    "is_online",
+    "product_id",
+    "order_qty",
+    "unit_price",
+    "unit_price_discount",
+    "standard_cost",
+]
+
+
 def resolve_line_keys(
     details: DataFrame, resolved_orders: DataFrame, products: DataFrame
 ) -> DataFrame:

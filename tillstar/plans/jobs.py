@@ -100,13 +100,17 @@ def recommendation_hit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------- warehouse
 
 
-def _star(spark: SparkSession, source_dir: str) -> Star:
-    return Star(_src(spark, source_dir))
+def _star(spark: SparkSession, source_dir: str, materialize: bool = True) -> Star:
+    return Star(_src(spark, source_dir), materialize=materialize)
+
+
+#: Jobs that read each fact once, and so leave it lazy for Catalyst to prune.
+_READ_ONCE = {"fact_sales", "fact_orders", "product_margin", "margin_volatility", "customer_recurrence", "recurrence_summary", "revenue_share"}
 
 
 def _star_job(attr: str, doc: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return getattr(_star(spark, source_dir), attr)
+        return getattr(_star(spark, source_dir, attr not in _READ_ONCE), attr)
 
     job.__name__ = attr
     job.__doc__ = doc
@@ -180,7 +184,7 @@ def time_to_second_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def margin_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of months in which a product's margin was steady."""
-    return trends.margin_change_points(_star(spark, source_dir).product_margin)
+    return trends.margin_change_points(_star(spark, source_dir, False).product_margin)
 
 
 # -------------------------------------------------- tables of an earlier load
@@ -456,7 +460,7 @@ def approx_cohort_active_customers(spark: SparkSession, source_dir: str) -> Data
 
 def approx_margin_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of line margin per product."""
-    return approx.approx_margin_percentiles(_star(spark, source_dir).fact_sales)
+    return approx.approx_margin_percentiles(_star(spark, source_dir, False).fact_sales)
 
 
 def repeat_customer_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -472,4 +476,4 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next month's quantity per product."""
-    return models.product_demand_forecast(_star(spark, source_dir).product_margin)
+    return models.product_demand_forecast(_star(spark, source_dir, False).product_margin)

@@ -34,11 +34,15 @@ class Star:
         fiscal_start_month: int = 7,
         stored_dims: dict[str, DataFrame] | None = None,
         materialize: bool = True,
+        resolve_once: bool = False,
     ):
         """``stored_dims`` supplies already stored dimensions (by table name)
         whose keys the facts must use instead of first-load keys;
-        ``materialize`` checkpoints the facts once they are built."""
+        ``materialize`` checkpoints the facts once they are built, which pays
+        where several aggregates read them; ``resolve_once`` does so with the
+        lines and orders before them, for loads that store facts and rejects."""
         self.materialize = materialize
+        self.resolve_once = resolve_once
         self.t = tables
         self.status = status
         self.fiscal_start_month = fiscal_start_month
@@ -63,7 +67,7 @@ class Star:
     def with_stored_dims(self, stored_dims: dict[str, DataFrame]) -> Star:
         """A star whose facts use ``stored_dims`` keys, sharing every extract
         already built here (the header collapse is not repeated)."""
-        other = Star(self.t, self.status, self.fiscal_start_month, stored_dims, self.materialize)
+        other = Star(self.t, self.status, self.fiscal_start_month, stored_dims, self.materialize, resolve_once=True)
         for name in self._SOURCE_SIDE:
             if name in self.__dict__:
                 other.__dict__[name] = self.__dict__[name]
@@ -149,11 +153,14 @@ class Star:
     # facts
     @cached_property
     def resolved_lines(self) -> DataFrame:
-        return facts.resolve_line_keys(self.order_details, self.resolved_orders, self.dim_product)
+        details = self.order_details.select(*facts.DETAIL_COLUMNS)
+        lines = facts.resolve_line_keys(details, self.resolved_orders, self.dim_product)
+        return self._checkpointed(lines) if self.resolve_once else lines
 
     @cached_property
     def resolved_orders(self) -> DataFrame:
-        return facts.resolve_keys(self.order_headers, self.dim_customer, self.dim_territory)
+        orders = facts.resolve_keys(self.order_headers, self.dim_customer, self.dim_territory)
+        return self._checkpointed(orders) if self.resolve_once else orders
 
     @cached_property
     def rejected_fact_rows(self) -> DataFrame:
