@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators import approx, audit, copies, fiscal, mining, models, quality, recommend, rentals, reports, trends
+from tillstar.operators import approx, audit, communities, copies, fiscal, mining, models, quality, recommend, rentals
 from tillstar.operators import dimensions as dims
+from tillstar.operators import reports, sequences, trends
 from tillstar.plans import increment
 from tillstar.plans import ingest
 from tillstar.plans import warehouse
@@ -447,6 +448,17 @@ def pair_association_rules(spark: SparkSession, source_dir: str, min_count: int
     return mining.pair_association_rules(_star(spark, source_dir).fact_sales, min_count)
 
 
+def product_sequences(spark: SparkSession, source_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Products bought one after another by at least ``min_support`` of the customers."""
+    star = _star(spark, source_dir)
+    return sequences.product_sequences(star.fact_sales, star.fact_orders, min_support)
+
+
+def product_communities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of products bought together more often than chance."""
+    return communities.product_communities(_star(spark, source_dir, False).market_basket)
+
+
 def approx_market_basket(spark: SparkSession, source_dir: str) -> DataFrame:
     """Frequent product pairs, expanding only frequent products."""
     return mining.approx_market_basket(_star(spark, source_dir).fact_sales)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -35,3 +35,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the configured shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(work_dir(spark) + "/rdd-checkpoints")
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    For searches in rounds: unlike a checkpoint, the table comes back with its
+    true size, where estimates would multiply from round to round.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
