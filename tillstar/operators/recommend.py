@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.aggregates import pair_counts
 from tillstar.operators.numbering import sequence_numbers
-from tillstar.session import ensure_checkpoint_dir
+from tillstar.session import stored
 from tillstar.sources.feeds import unique_rentals
 
 PAIR = ["customer_id", "film_id"]
+#: Films kept next to each film: those its renters prefer most.
+NEIGHBOURS = 50
+#: Renters' worth of doubt about what a film's renters prefer. More doubt, more popular films;
+#: with far more than these every list would be the same.
+PRIORS = (10.0, 100.0, 1_000.0)
 
 
 def _known_rentals(film: DataFrame, renter: DataFrame, rental: DataFrame) -> DataFrame:
@@ -23,57 +28,86 @@ def _known_rentals(film: DataFrame, renter: DataFrame, rental: DataFrame) -> Dat
     )
 
 
-def _recommend(film: DataFrame, rentals: DataFrame, k: int) -> DataFrame:
-    """``customer_id, rank, film_id, score``: the ``k`` best films each renter has not rented.
+def _latest(rentals: DataFrame) -> DataFrame:
+    """The last rental of each renter who has an earlier one."""
+    last = rentals.groupBy("customer_id").agg(
+        F.max(F.struct("rental_date", "rental_id", "film_id")).alias("last"), F.count("*").alias("n")
+    )
+    return last.where("n > 1").select("customer_id", "last.rental_id", F.col("last.film_id").alias("film_id"))
+
 
-    The model ranks all films, rented ones too. Renters are therefore asked
-    for in bands of how many films they have rented, and each band for so many
-    films that ``k`` new ones are left. Films that nobody has rented come last.
+def _popularity(film: DataFrame, seen: DataFrame) -> DataFrame:
+    """``film_id, renters, place``: all films, the most-rented one in place 1."""
+    counts = film.select("film_id").join(seen.groupBy("film_id").agg(F.count("*").alias("renters")), "film_id", "left")
+    counts = counts.select("film_id", F.coalesce("renters", F.lit(0)).alias("renters"), (-F.coalesce("renters", F.lit(0))).alias("order"))
+    return sequence_numbers(counts, ["order", "film_id"], name="place").select("film_id", "renters", "place")
+
+
+def _recommend(film: DataFrame, rentals: DataFrame, k: int, priors: Sequence[float]) -> DataFrame:
+    """``customer_id, prior, rank, film_id, score``: the ``k`` best new films of each renter.
+
+    The score is the chance that a renter has the film, as far as the renter's
+    own films tell: the mean over these of ``(both + prior * share) / (renters
+    + prior)``, where ``both`` renters have both films and ``share`` of all have
+    the new one. That is the share itself plus what the film's renters prefer
+    beyond it, which is kept for ``NEIGHBOURS`` films each. So only films next
+    to the renter's own can beat the most popular ones, and no others are scored.
     """
-    ensure_checkpoint_dir(rentals.sparkSession)
-    seen = rentals.groupBy(*PAIR).agg(F.count("*").cast("float").alias("times")).checkpoint()
-    # Bands of up to 16, 64, 256, ... films.
-    band = F.greatest(F.lit(2), F.ceil(F.log(4.0, F.count("*")))).cast("int")
-    renters = seen.groupBy("customer_id").agg(band.alias("band")).checkpoint()
-    bands = [row.band for row in renters.select("band").distinct().collect()]
-    if not bands:
-        return rentals.sparkSession.createDataFrame([], "customer_id long, rank int, film_id long, score double")
-    als = ALS(
-        userCol="customer_id", itemCol="film_id", ratingCol="times", implicitPrefs=True, rank=8, maxIter=10,
-        regParam=0.5, alpha=1.0, seed=7,
-    )
-    model = als.fit(seen)
-    ranked = [model.recommendForUserSubset(renters.where(F.col("band") == b), 4**b + k) for b in bands]
-    liked = (
-        reduce(DataFrame.unionAll, ranked)
-        .select(F.col("customer_id").cast("long"), F.inline("recommendations"))
-        .select("customer_id", F.col("film_id").cast("long"), F.col("rating").cast("double").alias("score"))
-        .join(seen, PAIR, "left_anti")
+    seen = stored(rentals.select(*PAIR).distinct(), "seen-films")
+    renters = seen.groupBy("customer_id").agg(F.count("*").alias("films"))
+    popular = stored(_popularity(film, seen), "film-places")
+    share = F.try_divide("renters", renters.agg(F.count("*")).scalar())
+
+    both = pair_counts(seen.select(F.col("customer_id").alias("sales_order_id"), F.col("film_id").alias("product_key")))
+    a, b, n = F.col("product_key_a"), F.col("product_key_b"), F.col("co_occurrences").alias("both")
+    both = stored(both, "film-pairs")
+    both = both.select(a.alias("own"), b.alias("film_id"), n).unionAll(both.select(b, a, n))
+    owned = popular.select(F.col("film_id").alias("own"), F.col("renters").alias("own_renters"))
+    beyond = both.join(popular.select("film_id", share.alias("share")), "film_id").join(owned, "own")
+    beyond = beyond.withColumn("beyond", F.col("both") - F.col("own_renters") * F.col("share")).where("beyond > 0")
+    nearest = Window.partitionBy("own").orderBy(F.desc("beyond"), "film_id")
+    near = beyond.withColumn("at", F.row_number().over(nearest)).where(F.col("at") <= NEIGHBOURS)
+    near = stored(near.select("own", "film_id", "own_renters", "beyond"), "near-films")
+
+    taste = [F.sum(F.col("beyond") / (F.col("own_renters") + prior)).alias(f"taste_{i}") for i, prior in enumerate(priors)]
+    liked = seen.withColumnRenamed("film_id", "own").join(near, "own").groupBy(*PAIR).agg(*taste)
+    # Among so many most popular films k are new to the renter, if that many are left.
+    places = renters.select("customer_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("films") + k)).alias("place"))
+    known = places.join(popular.select("film_id", F.col("place").cast("long").alias("place")), "place").select(*PAIR)
+    found = known.join(liked, PAIR, "full").join(seen, PAIR, "left_anti")
+    scores = F.array(
+        *(
+            F.struct(F.lit(prior).alias("prior"), (F.col("share") + F.coalesce(f"taste_{i}", F.lit(0.0)) / F.col("films")).alias("score"))
+            for i, prior in enumerate(priors)
+        )
     )
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "film_id")
-    liked = liked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    # At most k films.
-    unseen = film.select("film_id").join(seen, "film_id", "left_anti").orderBy("film_id").limit(k)
-    unseen = unseen.agg(F.sort_array(F.collect_list("film_id")).alias("films")).select("films").scalar()
-    short = (
-        renters.join(liked, "customer_id", "left")
-        .groupBy("customer_id")
-        .agg(F.count("film_id").alias("n"), F.least(F.min("score"), F.lit(0.0)).alias("score"))
-        .where(F.col("n") < k)
-        .select("customer_id", "n", "score", F.posexplode(unseen).alias("at", "film_id"))
-        .select("customer_id", "film_id", "score", (F.col("n") + F.col("at") + 1).cast("int").alias("rank"))
+    scored = found.join(popular.select("film_id", share.alias("share")), "film_id").join(renters, "customer_id")
+    best = Window.partitionBy("customer_id", "prior").orderBy(F.desc("score"), "film_id")
+    return (
+        scored.select(*PAIR, F.inline(scores))
+        .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
+        .select("customer_id", "prior", "rank", "film_id", "score")
     )
-    return liked.unionByName(short).select("customer_id", "rank", "film_id", "score")
+
+
+def _best_prior(film: DataFrame, rentals: DataFrame, k: int) -> float:
+    """The prior whose lists hold most of the renters' latest films, learned without these."""
+    last = stored(_latest(rentals), "latest-rentals")
+    lists = _recommend(film, rentals.join(last.select("rental_id"), "rental_id", "left_anti"), k, PRIORS)
+    hits = lists.join(last, PAIR, "left_semi").groupBy("prior").agg(F.count("*").alias("hits"))
+    best = hits.orderBy(F.desc("hits"), "prior").first()
+    return best["prior"] if best else PRIORS[1]
 
 
 def film_recommendations(film: DataFrame, renter: DataFrame, rental: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` films that each renter is most likely to rent and never has, best first.
 
-    Films and renters are placed in a space of tastes by factorising who
-    rented what. Renters without a rental get no list. Ids must fit 32 bits.
+    How far a renter's own films count against popularity is chosen by the
+    latest rentals, which are held out for it. Renters without a rental get no list.
     """
-    found = _recommend(film, _known_rentals(film, renter, rental), k)
+    rentals = stored(_known_rentals(film, renter, rental), "known-rentals")
+    found = _recommend(film, rentals, k, [_best_prior(film, rentals, k)])
     return found.join(film.select("film_id", "title"), "film_id").select("customer_id", "rank", "film_id", "title", "score")
 
 
@@ -84,14 +118,11 @@ def recommendation_hit_rates(film: DataFrame, renter: DataFrame, rental: DataFra
     ``popular_hit_rate`` of the ``k`` most-rented films that the renter had
     not rented before.
     """
-    ensure_checkpoint_dir(rental.sparkSession)
-    rentals = _known_rentals(film, renter, rental).checkpoint()
-    last = rentals.groupBy("customer_id").agg(
-        F.max(F.struct("rental_date", "rental_id", "film_id")).alias("last"), F.count("*").alias("n")
-    )
-    last = last.where("n > 1").select("customer_id", "last.rental_id", F.col("last.film_id").alias("film_id"))
-    earlier = rentals.join(last.select("rental_id"), "rental_id", "left_anti")
-    hits = _recommend(film, earlier, k).join(last, PAIR, "left_semi").select("customer_id", F.lit(1).alias("hit"))
+    rentals = stored(_known_rentals(film, renter, rental), "known-rentals")
+    last = stored(_latest(rentals), "latest-rentals")
+    earlier = stored(rentals.join(last.select("rental_id"), "rental_id", "left_anti"), "earlier-rentals")
+    lists = _recommend(film, earlier, k, [_best_prior(film, earlier, k)])
+    hits = lists.join(last, PAIR, "left_semi").select("customer_id", F.lit(1).alias("hit"))
 
     counts = earlier.groupBy("film_id").agg((-F.count("*")).alias("order"))
     place = sequence_numbers(counts, ["order", "film_id"], name="place").select("film_id", "place")
