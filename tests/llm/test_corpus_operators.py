@@ -177,7 +177,9 @@ def test_near_duplicates_match_all_pairs(spark, prose):
     assert kept.count() == len(set(group)) and kept.columns == docs.columns
 
 
-def test_exact_links_of_close_fingerprints(spark):
+@pytest.mark.parametrize("crowded", [near_dedup.CROWDED, 2, 1])
+def test_exact_links_of_close_fingerprints(spark, monkeypatch, crowded):
+    monkeypatch.setattr(near_dedup, "CROWDED", crowded)
     rng = random.Random(4)
     base = [rng.getrandbits(64) for _ in range(30)]
     values = base + [b ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(64) for b in base] + [0, 1 << 63, (1 << 64) - 1]

@@ -25,6 +25,8 @@ SEED = 42
 BLOCK = 1 << 16
 #: Bits in a segment of the grid; its count of 0 to 2 takes the same two bits.
 SEGMENT_BITS = 2
+#: Fingerprints in a cell of the grid up to which all its pairs are compared.
+CROWDED = 16
 
 
 def simhash(text: bytes, shingle: int = 3) -> int:
@@ -70,56 +72,71 @@ def fingerprints(documents: DataFrame, *, shingle: int = 3) -> DataFrame:
 
 
 def _bit_counts(value: Column) -> Column:
-    """The counts of set bits in the 2-bit segments, each in its segment's place."""
+    """The counts of set bits in the 2-bit segments: 00 for none, 01 for one, 11 for two.
 
-    def half(bits: Column) -> Column:
-        return bits.bitwiseAND(F.lit(0x55555555)) + F.shiftright(bits, 1).bitwiseAND(F.lit(0x55555555))
-
-    low, high = value.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(value, 32)
-    return F.shiftleft(half(high), 32).bitwiseOR(half(low))
+    Written like this, two vectors of counts differ in as many bits as their
+    Manhattan distance.
+    """
+    lower = F.lit(0x5555555555555555)
+    upper = F.shiftrightunsigned(value, 1)
+    some, both = value.bitwiseOR(upper).bitwiseAND(lower), value.bitwiseAND(upper).bitwiseAND(lower)
+    return some.bitwiseOR(F.shiftleft(both, 1))
 
 
 def _grid_cells(counts: Column) -> Column:
-    """The cell of a vector of counts and all cells one step away.
-
-    Counts 0 and 1 differ in the low bit of their segment, 1 and 2 in both.
-    """
+    """The cell of a vector of counts and all cells one step away."""
     cells = [counts]
     for at in range(0, 64, SEGMENT_BITS):
         count = F.shiftrightunsigned(counts, at).bitwiseAND(F.lit(3))
-        low, both = (F.shiftleft(F.lit(bits).cast("long"), at) for bits in (1, 3))
-        cells.append(F.when(count < 2, counts.bitwiseXOR(low)))
-        cells.append(F.when(count > 0, counts.bitwiseXOR(both)))
+        one, two = (F.shiftleft(F.lit(bit).cast("long"), at) for bit in (1, 2))
+        cells.append(F.when(count != 3, counts.bitwiseXOR(one)))
+        cells.append(F.when(count != 0, counts.bitwiseXOR(two)))
     return F.array_compact(F.array(*cells))
 
 
+def _bits_apart(a: Column, b: Column) -> Column:
+    return F.bit_count(a.bitwiseXOR(b))
+
+
 def near_links(prints: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that join all fingerprints at most two bits apart.
 
-    ``prints`` has distinct ``fingerprint`` values. Two vectors of counts at
-    most two steps apart have a cell within one step of both, so fingerprints
-    that share no cell with another are done. For the others the same holds
-    exactly among 64-bit values: two fingerprints at most two bits apart have
-    a value within one bit of both, and all that share such a value are within
-    two bits of each other. Each is linked to the least of them, so a large
-    group costs no pairs and loses no link.
+    ``prints`` has distinct ``fingerprint`` values. Two fingerprints at most two
+    bits apart have vectors of counts at most two steps apart, and these have a
+    cell within one step of both. Fingerprints that meet in a cell are compared
+    by the distance of their counts, then bit by bit. Those of crowded cells
+    are linked without pairs, see ``_crowded_links``.
     """
-    cells = prints.select("fingerprint", F.explode_outer(_grid_cells(_bit_counts(F.col("fingerprint")))).alias("cell"))
-    shared = (
-        cells.groupBy("cell")
-        .agg(F.min("fingerprint").alias("least"), F.max("fingerprint").alias("most"))
-        .where("least < most")
+    # The table is small before the explosion, and would be read by few tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = prints.repartition(tasks, "fingerprint").select(
+        "fingerprint", F.explode_outer(_grid_cells(_bit_counts(F.col("fingerprint")))).alias("cell")
     )
-    close = cells.join(shared.select("cell").hint("merge"), "cell", "left_semi").select("fingerprint").distinct()
-    close = settle(close, "close-fingerprints")
+    shared = cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
+    met = settle(cells.join(shared.hint("merge"), "cell").select("cell", "n", "fingerprint"), "grid-meetings")
+    few = met.where(F.col("n") <= CROWDED).select("cell", "fingerprint")
+    a, b = F.col("a"), F.col("b")
+    pairs = few.withColumnRenamed("fingerprint", "a").join(few.withColumnRenamed("fingerprint", "b"), "cell").where(a > b)
+    close = pairs.where(_bits_apart(_bit_counts(a), _bit_counts(b)) <= 2).where(_bits_apart(a, b) <= 2).select("a", "b")
+    return close.unionAll(_crowded_links(met.where(F.col("n") > CROWDED).select("fingerprint").distinct())).distinct()
+
+
+def _crowded_links(prints: DataFrame) -> DataFrame:
+    """The same links within large groups, at most 65 for each fingerprint.
+
+    Two fingerprints at most two bits apart have a 64-bit value within one bit
+    of both, and all that share such a value are within two bits of each other.
+    Each is linked to the least of them, so no link is lost.
+    """
+    prints = settle(prints, "crowded-fingerprints")
     flips = F.array(F.lit(0).cast("long"), *(F.shiftleft(F.lit(1).cast("long"), i) for i in range(64)))
-    values = close.select(
+    values = prints.select(
         "fingerprint", F.explode(flips).alias("flip")
     ).select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value"))
     least = values.groupBy("value").agg(F.min("fingerprint").alias("b"), F.max("fingerprint").alias("most"))
     # The planner takes these for as small as the table before the explosion.
     meeting = least.where("b < most").select("value", "b").hint("merge")
-    return values.join(meeting, "value").where("fingerprint <> b").select(F.col("fingerprint").alias("a"), "b").distinct()
+    return values.join(meeting, "value").where("fingerprint <> b").select(F.col("fingerprint").alias("a"), "b")
 
 
 def near_duplicates(documents: DataFrame, *, shingle: int = 3) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.training import held_out, labelled_sample
 from tillstar.llm.words import spaced_words, utf8_values
 
-#: Words in one chain; longer texts are several chains.
+#: Words in one column of the arrays that texts are laid out in; longer texts go on in the next column.
 CHAIN = 64
 #: Lengths in bytes of the word beginnings that are features beside the word.
 PREFIXES = (4, 5, 6, 7, 8)
@@ -63,6 +63,54 @@ def chains(values: np.ndarray, fill: float) -> np.ndarray:
     return whole.reshape(-1, CHAIN).T
 
 
+def text_marginals(odds: np.ndarray, moves: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Probability of tag 1 for each word, forward and backward over whole texts.
+
+    The texts lie in columns of ``odds``. ``last`` is the row of a text's last
+    word in the column where it ends, and ``CHAIN`` where the next column goes on
+    with it. All columns are first passed as if texts began and ended there.
+    Then those that go on start from what their neighbour passes on, until no
+    column passes on anything new.
+    """
+
+    def ahead_of(columns: np.ndarray, factor: np.ndarray | float) -> np.ndarray:
+        part = odds[:, columns]
+        out = np.empty_like(part)
+        out[0] = part[0] * factor
+        for t in range(1, CHAIN):
+            out[t] = part[t] * (moves[0, 1] + moves[1, 1] * out[t - 1]) / (moves[0, 0] + moves[1, 0] * out[t - 1])
+        return out
+
+    def back_of(columns: np.ndarray, after: np.ndarray | None) -> np.ndarray:
+        part, ends = odds[:, columns], last[columns]
+        out = np.ones_like(part)
+        for t in range(CHAIN - 1, -1, -1):
+            if t < CHAIN - 1:
+                after = part[t + 1] * out[t + 1]
+            if after is not None:
+                passed = (moves[1, 0] + moves[1, 1] * after) / (moves[0, 0] + moves[0, 1] * after)
+                out[t] = np.where(ends == t, 1.0, passed)
+        return out
+
+    every, goes_on = np.arange(odds.shape[1]), last == CHAIN
+    ahead, back = ahead_of(every, 1.0), back_of(every, None)
+    columns = np.flatnonzero(goes_on) + 1
+    while len(columns):
+        before = ahead[-1, columns - 1]
+        new = ahead_of(columns, (moves[0, 1] + moves[1, 1] * before) / (moves[0, 0] + moves[1, 0] * before))
+        moved = columns[np.abs(new[-1] - ahead[-1, columns]) > 1e-12 * new[-1]]
+        ahead[:, columns] = new
+        columns = moved[goes_on[moved]] + 1
+    columns = np.flatnonzero(goes_on)
+    while len(columns):
+        new = back_of(columns, odds[0, columns + 1] * back[0, columns + 1])
+        moved = columns[np.abs(new[0] - back[0, columns]) > 1e-12 * new[0]]
+        back[:, columns] = new
+        columns = moved[(moved > 0) & goes_on[moved - 1]] - 1
+    both = ahead * back
+    return both / (1 + both)
+
+
 @dataclass
 class ToxicityModel:
     """Weights of the field and of the logistic score over its marginals."""
@@ -93,7 +141,10 @@ class ToxicityModel:
         columns = [chains(o, 1e-9) for o in odds]
         if not columns:
             return []
-        toxic, _ = marginals(np.concatenate(columns, axis=1), self.moves)
+        last = np.full(sum(c.shape[1] for c in columns), CHAIN)
+        filled = [(c.shape[1], len(o)) for c, o in zip(columns, odds) if len(o)]
+        last[np.cumsum([width for width, _ in filled], dtype=int) - 1] = [(n - 1) % CHAIN for _, n in filled]
+        toxic = text_marginals(np.concatenate(columns, axis=1), self.moves, last)
         ends = np.cumsum([c.shape[1] for c in columns])[:-1]
         return [part.T.ravel()[: len(o)] for part, o in zip(np.split(toxic, ends, axis=1), odds)]
 
@@ -132,6 +183,9 @@ def fit(
 ) -> ToxicityModel:
     """Learn from whole texts that are toxic (1) or not (0).
 
+    The field's weights are learned from stretches of ``CHAIN`` words: all that
+    hold a labelled word, and about ``clean_chains`` evenly spaced others.
+
     ``toxic_share`` is the share of toxic texts where the sample comes from,
     if the sample has another; the scores then allow for it.
 
