@@ -163,9 +163,10 @@ def _telling(
 ) -> tuple[set[int], set[int]]:
     """Features in at least ``least`` documents, and those that tell toxic ones.
 
-    The latter stand in so many toxic documents and are ``ratio`` times rarer
-    in others. Features are given by their ``hash``, as most stand in one
-    document only and need not be held.
+    The latter are ``ratio`` times rarer in others, and stand in more toxic
+    documents than chance would give even one of all these features. Features
+    are given by their ``hash``, as most stand in one document only and need not
+    be held.
     """
     found: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
     for features, label in rows:
@@ -174,8 +175,12 @@ def _telling(
     keys, label_of = np.concatenate(found[0] + found[1]), np.repeat([0, 1], [sum(map(len, f)) for f in found])
     keys, place = np.unique(keys, return_inverse=True)
     clean, toxic = (np.bincount(place[label_of == i], minlength=len(keys)) for i in (0, 1))
-    tells = (toxic >= least) & (toxic / n[1] >= ratio * (clean + 0.5) / n[0])
-    return set(keys[clean + toxic >= least].tolist()), set(keys[tells].tolist())
+    common = clean + toxic >= least
+    share, by_chance = toxic / np.maximum(clean + toxic, 1), n[1] / sum(n)
+    # Chernoff's bound for so many of a feature's documents being toxic.
+    rare = clean * np.log(np.maximum(1 - share, 1e-300) / (1 - by_chance)) + toxic * np.log(np.maximum(share, 1e-300) / by_chance)
+    tells = common & (toxic / n[1] >= ratio * (clean + 0.5) / n[0]) & (rare >= np.log(max(1, common.sum())))
+    return set(keys[common].tolist()), set(keys[tells].tolist())
 
 
 def fit(
