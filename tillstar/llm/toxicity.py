@@ -118,8 +118,8 @@ class ToxicityModel:
     weights: dict[bytes, float] = field(default_factory=dict)
     bias: float = -8.0
     moves: np.ndarray = field(default_factory=lambda: np.ones((2, 2)))
-    #: Constant, weight of the surest word's log odds, weight of the log of the expected count.
-    score: np.ndarray = field(default_factory=lambda: np.zeros(3))
+    #: Constant, weight of the surest word's log odds, weights of the logs of the expected count and of the text's length.
+    score: np.ndarray = field(default_factory=lambda: np.zeros(4))
     known: dict[bytes, float] = field(default_factory=dict)
 
     def word_odds(self, words: list[bytes]) -> np.ndarray:
@@ -148,14 +148,14 @@ class ToxicityModel:
         ends = np.cumsum([c.shape[1] for c in columns])[:-1]
         return [part.T.ravel()[: len(o)] for part, o in zip(np.split(toxic, ends, axis=1), odds)]
 
-    def summary(self, toxic: np.ndarray) -> tuple[float, float, float]:
+    def summary(self, toxic: np.ndarray) -> tuple[float, float, float, float]:
         if not len(toxic):
-            return 1.0, -12.0, 0.0
+            return 1.0, -12.0, 0.0, 0.0
         top = min(max(float(toxic.max()), 6e-6), 1 - 6e-6)
-        return 1.0, float(np.log(top / (1 - top))), float(np.log1p(toxic.sum()))
+        return 1.0, float(np.log(top / (1 - top))), float(np.log1p(toxic.sum())), float(np.log1p(len(toxic)))
 
     def scores(self, tagged: list[np.ndarray]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.array([self.summary(t) for t in tagged]).reshape(-1, 3) @ self.score))
+        return 1 / (1 + np.exp(-np.array([self.summary(t) for t in tagged]).reshape(-1, 4) @ self.score))
 
 
 def _telling(
@@ -200,7 +200,7 @@ def fit(
     model = ToxicityModel()
     if len(set(labels)) < 2:
         share = min(max(sum(labels) / len(labels), 0.01), 0.99) if labels else 0.5
-        model.score = np.array([np.log(share / (1 - share)), 0.0, 0.0])
+        model.score = np.array([np.log(share / (1 - share)), 0.0, 0.0, 0.0])
         return model
     # Texts as word numbers: each distinct word is held once.
     number: dict[bytes, int] = {}
@@ -265,7 +265,7 @@ def fit(
     weight = np.where(y == 1, share / y.mean(), (1 - share) / (1 - y.mean()))
     for _ in range(30):  # Newton steps of a logistic regression
         p = 1 / (1 + np.exp(-np.clip(x @ model.score, -30, 30)))
-        bend = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(3)
+        bend = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(4)
         model.score = model.score + np.linalg.solve(bend, x.T @ (weight * (y - p)) - 1e-2 * model.score)
     model.known.clear()
     return model
