@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillstar.llm import language_model as lm
 
@@ -86,6 +87,15 @@ def test_scores(spark, monkeypatch):
     assert len(unseen) > 20 and gain > 0.2
 
 
+def test_a_pass_in_parts_counts_all_texts(spark):
+    """With one state the model is the words' shares, however many parts a pass has."""
+    documents = spark.createDataFrame(list(enumerate(two_languages(60))), "doc_id long, text string")
+    vocabulary = lm.Vocabulary.of(lm.word_counts(documents))
+    texts = lm.encoded_texts(documents, vocabulary, F.lit(False)).cache()
+    whole, dealt = (lm.train(texts, vocabulary, states=1, passes=(parts,)).emit for parts in (1, 5))
+    assert dealt == pytest.approx(whole, rel=1e-5)
+
+
 def test_probabilities_of_all_words_add_up_to_one(spark, monkeypatch):
     """Whatever is common or rare, the one-word texts and the unseen word of each ending share one."""
     monkeypatch.setattr(lm, "COMMON", 8)

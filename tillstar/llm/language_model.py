@@ -244,9 +244,10 @@ def _updated(vocabulary: Vocabulary, start: np.ndarray, moves: np.ndarray, emitt
 def train(texts: DataFrame, vocabulary: Vocabulary, *, states: int, passes: tuple[int, ...]) -> Model:
     """Fit a model to the ``ids`` of ``texts``.
 
-    Each of ``passes`` reads one in so many texts; the last ones should read
-    all. Only sums for each word and state come to the driver, whose number
-    ``COMMON``, ``ENDINGS`` and ``states`` bound.
+    Each of ``passes`` reads all texts, in so many parts. The model learns after
+    each part from all parts of the pass so far, so that parts bring a new model
+    on its way sooner; the last pass should have one. Only sums for each word and state come to the driver,
+    whose number ``COMMON``, ``ENDINGS`` and ``states`` bound.
     """
     rng = np.random.default_rng(11)
     counts = np.concatenate((np.zeros(COMMON), vocabulary.ending_counts))
@@ -273,23 +274,24 @@ def train(texts: DataFrame, vocabulary: Vocabulary, *, states: int, passes: tupl
 
         return run
 
-    texts = texts.select("doc_id", "ids")
-    samples = {1: texts}
-    for one_in in passes:
-        if one_in not in samples:
-            # Written once, so that a pass reads no more than it counts.
-            samples[one_in] = settle(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0), "sampled-texts")
-        parts = samples[one_in].select("ids").mapInArrow(counted(model), f"id long, {sums}")
-        added = parts.groupBy("id").agg(*(F.sum(f"s{i}").alias(f"s{i}") for i in range(states))).toPandas()
-        total = np.zeros((COMMON + ENDINGS + 1 + states, states))
-        total[added["id"].to_numpy()] = added.drop(columns="id").to_numpy()
+    for parts in passes:
+        # Dealt once, so that a part reads no other.
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part")
+        dealt = texts.select("ids") if parts == 1 else settle(texts.select("ids", part), "training-parts", "part")
         words_end = COMMON + ENDINGS
-        model = _updated(vocabulary, total[words_end], total[words_end + 1 :], total[:words_end])
+        total = np.zeros((words_end + 1 + states, states))
+        for at in range(parts):
+            counts = (dealt if parts == 1 else dealt.where(F.col("part") == at)).select("ids").mapInArrow(counted(model), f"id long, {sums}")
+            added = counts.groupBy("id").agg(*(F.sum(f"s{i}").alias(f"s{i}") for i in range(states))).toPandas()
+            if added.empty:
+                continue
+            total[added["id"].to_numpy()] += added.drop(columns="id").to_numpy()
+            model = _updated(vocabulary, total[words_end], total[words_end + 1 :], total[:words_end])
     return model
 
 
 def score_texts(
-    documents: DataFrame, *, folds: int = 7, fold: int = 2, states: int = 12, passes: tuple[int, ...] = (16,) * 6 + (4, 1)
+    documents: DataFrame, *, folds: int = 7, fold: int = 2, states: int = 12, passes: tuple[int, ...] = (8, 1)
 ) -> DataFrame:
     """How likely each text is, by a model of the corpus without the held-out fold.
 
