@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tests.conftest import sample
@@ -111,6 +112,29 @@ def test_every_renter_gets_new_films_in_order(spark):
     assert rates.renters == 61 and rates.hit_rate > rates.popular_hit_rate
 
 
+def test_a_renter_may_span_batches():
+    """Each own film is one row with its neighbours, wherever the batches end."""
+    # Renter 1 has films 1 and 3 of four, renter 2 has film 2; own film 0 brings the most popular ones.
+    rows = pa.RecordBatch.from_pylist(
+        [
+            {"customer_id": c, "own": own, "own_renters": n, "places": places, "both": both, "renters": renters}
+            for c, own, n, places, both, renters in [
+                (1, 1, 4, [2, 4], [3, 1], [3, 1]),
+                (1, 0, 0, [1, 2, 3], [0, 0, 0], [4, 3, 2]),
+                (1, 3, 2, [4], [1], [1]),
+                (2, 2, 3, [1], [3], [4]),
+                (2, 0, 0, [1, 2], [0, 0], [4, 3]),
+            ]
+        ]
+    )
+    for size in (1, 2, 3, 5):
+        batches = [rows.slice(at, size) for at in range(0, 5, size)]
+        found = pa.Table.from_batches(recommend._best_new(5, 2, [1.0])(iter(batches))).to_pylist()
+        assert [(r["customer_id"], r["rank"], r["place"]) for r in found] == [(1, 1, 2), (1, 2, 4), (2, 1, 1)]
+        # Of 5 renters 3 have film 2; of the 4 with film 1 it is 3, where 2.4 were to be expected.
+        assert [r["score"] for r in found] == pytest.approx([0.6 + 0.6 / 5 / 2, 0.2 + (0.2 / 5 + 0.6 / 3) / 2, 0.8 + 0.6 / 4])
+
+
 def test_no_rentals_give_no_recommendations(spark):
     rental = spark.createDataFrame([], "rental_id long, film_id long, customer_id long, rental_date timestamp_ntz")
     film = spark.createDataFrame([(1, "A")], "film_id long, title string")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +46,52 @@ def _popularity(film: DataFrame, seen: DataFrame) -> DataFrame:
     return sequence_numbers(counts, ["order", "film_id"], name="place").select("film_id", "renters", "place")
 
 
+def _best_new(total: int, k: int, priors: Sequence[float]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Scores the films of ``_recommend`` for whole renters, whose rows follow each other."""
+
+    def scored(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        renter = rows["customer_id"].to_numpy()
+        first = np.flatnonzero(np.r_[True, renter[1:] != renter[:-1]])
+        who = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(rows)]))
+        own, own_renters = rows["own"].to_numpy(), rows["own_renters"].to_numpy()
+        films = np.bincount(who, own > 0)
+        lists = rows["places"].combine_chunks()
+        row = np.repeat(np.arange(len(rows)), pc.list_value_length(lists).to_numpy())
+        place, both, renters = (rows[name].combine_chunks().flatten().to_numpy() for name in ("places", "both", "renters"))
+        share = renters / total
+        beyond = np.where(own[row] > 0, both - own_renters[row] * share, 0.0)
+        # One number for a renter and a film.
+        step = int(max(place.max(initial=0), own.max())) + 1
+        found, at, same = np.unique(who[row] * step + place, return_index=True, return_inverse=True)
+        new = ~np.isin(found, who * step + own)
+        who, place, share = found[new] // step, found[new] % step, share[at][new]
+        for prior in priors:
+            taste = np.bincount(same, beyond / (own_renters[row] + prior), len(found))[new]
+            score = share + taste / films[who]
+            order = np.lexsort((place, -score, who))
+            rank = np.arange(len(order)) - np.searchsorted(who, who[order]) + 1
+            best, rank = order[rank <= k], rank[rank <= k]
+            columns = [renter[first][who[best]], np.full(len(best), prior), rank.astype(np.int32), place[best], score[best]]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["customer_id", "prior", "rank", "place", "score"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # The last renter of a batch may go on in the next one.
+            renter = batch["customer_id"].to_numpy()
+            last = int(np.searchsorted(renter, renter[-1]))
+            if last or (held and held[-1]["customer_id"][-1].as_py() != renter[0]):
+                yield from scored(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield from scored(pa.Table.from_batches(held))
+
+    return run
+
+
 def _recommend(film: DataFrame, rentals: DataFrame, k: int, priors: Sequence[float]) -> DataFrame:
     """``customer_id, prior, rank, film_id, score``: the ``k`` best new films of each renter.
 
@@ -52,43 +101,42 @@ def _recommend(film: DataFrame, rentals: DataFrame, k: int, priors: Sequence[flo
     the new one. That is the share itself plus what the film's renters prefer
     beyond it, which is kept for ``NEIGHBOURS`` films each. So only films next
     to the renter's own can beat the most popular ones, and no others are scored.
+
+    Each own film brings its neighbours to the renter as one list, and films go by
+    their places, so that little moves.
     """
     seen = stored(rentals.select(*PAIR).distinct(), "seen-films")
-    renters = seen.groupBy("customer_id").agg(F.count("*").alias("films"))
-    popular = stored(_popularity(film, seen), "film-places")
-    share = F.try_divide("renters", renters.agg(F.count("*")).scalar())
-
-    both = pair_counts(seen.select(F.col("customer_id").alias("sales_order_id"), F.col("film_id").alias("product_key")))
-    a, b, n = F.col("product_key_a"), F.col("product_key_b"), F.col("co_occurrences").alias("both")
-    both = stored(both, "film-pairs")
-    both = both.select(a.alias("own"), b.alias("film_id"), n).unionAll(both.select(b, a, n))
-    owned = popular.select(F.col("film_id").alias("own"), F.col("renters").alias("own_renters"))
-    beyond = both.join(popular.select("film_id", share.alias("share")), "film_id").join(owned, "own")
-    beyond = beyond.withColumn("beyond", F.col("both") - F.col("own_renters") * F.col("share")).where("beyond > 0")
-    nearest = Window.partitionBy("own").orderBy(F.desc("beyond"), "film_id")
-    near = beyond.withColumn("at", F.row_number().over(nearest)).where(F.col("at") <= NEIGHBOURS)
-    near = stored(near.select("own", "film_id", "own_renters", "beyond"), "near-films")
-
-    taste = [F.sum(F.col("beyond") / (F.col("own_renters") + prior)).alias(f"taste_{i}") for i, prior in enumerate(priors)]
-    liked = seen.withColumnRenamed("film_id", "own").join(near, "own").groupBy(*PAIR).agg(*taste)
+    renters = stored(seen.groupBy("customer_id").agg(F.count("*").alias("films")), "renter-films")
+    popular = _popularity(film, seen).select("film_id", F.col("renters").cast("int").alias("renters"), F.col("place").cast("long").alias("place"))
+    popular = stored(popular, "film-places")
+    total = renters.count()
+    seen = seen.join(popular, "film_id").select("customer_id", F.col("place").alias("own"), F.col("renters").alias("own_renters"))
+
+    pairs = pair_counts(seen.select(F.col("customer_id").alias("sales_order_id"), F.col("own").alias("product_key")))
+    a, b, n = F.col("product_key_a"), F.col("product_key_b"), F.col("co_occurrences").cast("int").alias("both")
+    pairs = stored(pairs.select(a, b, n), "film-pairs")
+    both = pairs.select(a.alias("own"), b.alias("place"), "both").unionAll(pairs.select(b, a, "both"))
+    owned = popular.select(F.col("place").alias("own"), F.col("renters").alias("own_renters"))
+    beyond = F.col("both") - F.col("own_renters") * (F.col("renters") / F.lit(max(total, 1)))
+    near = both.join(popular.drop("film_id"), "place").join(owned, "own").withColumn("beyond", beyond).where("beyond > 0")
+    nearest = Window.partitionBy("own").orderBy(F.desc("beyond"), "place")
+    near = near.withColumn("at", F.row_number().over(nearest)).where(F.col("at") <= NEIGHBOURS)
+
+    def lists(films: DataFrame, by: str, label: str) -> DataFrame:
+        films = films.groupBy(by).agg(F.collect_list(F.struct("place", "both", "renters")).alias("films"))
+        return stored(films.select(by, F.col("films.place").alias("places"), "films.both", "films.renters"), label)
+
     # Among so many most popular films k are new to the renter, if that many are left.
-    places = renters.select("customer_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("films") + k)).alias("place"))
-    known = places.join(popular.select("film_id", F.col("place").cast("long").alias("place")), "place").select(*PAIR)
-    found = known.join(liked, PAIR, "full").join(seen, PAIR, "left_anti")
-    scores = F.array(
-        *(
-            F.struct(F.lit(prior).alias("prior"), (F.col("share") + F.coalesce(f"taste_{i}", F.lit(0.0)) / F.col("films")).alias("score"))
-            for i, prior in enumerate(priors)
-        )
-    )
-    scored = found.join(popular.select("film_id", share.alias("share")), "film_id").join(renters, "customer_id")
-    best = Window.partitionBy("customer_id", "prior").orderBy(F.desc("score"), "film_id")
-    return (
-        scored.select(*PAIR, F.inline(scores))
-        .withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
-        .select("customer_id", "prior", "rank", "film_id", "score")
+    places = renters.select("films").distinct().select("films", F.explode(F.sequence(F.lit(1).cast("long"), F.col("films") + k)).alias("place"))
+    most_rented = places.join(popular, "place").withColumn("both", F.lit(0)).withColumnRenamed("films", "n_films")
+    most_rented = renters.withColumnRenamed("films", "n_films").join(lists(most_rented, "n_films", "popular-films"), "n_films")
+    columns = ["customer_id", "own", "own_renters", *(F.coalesce(c, F.array()).alias(c) for c in ("places", "both", "renters"))]
+    rows = seen.join(lists(near, "own", "near-films"), "own", "left").select(*columns)
+    rows = rows.unionAll(most_rented.withColumns({"own": F.lit(0).cast("long"), "own_renters": F.lit(0)}).select(*columns))
+    best = rows.repartition("customer_id").sortWithinPartitions("customer_id").mapInArrow(
+        _best_new(total, k, priors), "customer_id long, prior double, rank int, place long, score double"
     )
+    return best.join(popular, "place").select("customer_id", "prior", "rank", "film_id", "score")
 
 
 def _best_prior(film: DataFrame, rentals: DataFrame, k: int) -> float:
