@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from tillstar.functions.exact import round_quotient
 from tillstar.operators import aggregates as agg
 from tillstar.operators import facts, quality, reports
 from tillstar.schemas import FACT_ORDERS_SCHEMA, FACT_SALES_SCHEMA
@@ -201,3 +203,17 @@ def test_conform_flags_bad_types_and_lengths(spark):
         "bad_type_revision_number",
         "bad_type_sub_total",
     ]
+
+
+def test_rounded_quotients_are_exact_and_use_their_operands_rarely(spark):
+    big = 10**24
+    pairs = [(n, d) for n in (-7, -5, -3, -1, 0, 1, 3, 5, 7, big + 1, 3 * big - 1) for d in (-2, 2, 3, 10, 2 * big)]
+    rows = spark.createDataFrame([(Decimal(n), Decimal(d)) for n, d in pairs], "upper decimal(38,0), lower decimal(38,0)")
+    up, even = (round_quotient(F.col("upper"), F.col("lower"), half_even) for half_even in (False, True))
+    with decimal.localcontext(prec=80):
+        for row in rows.select("upper", "lower", up.alias("up"), even.alias("even")).collect():
+            exact = row["upper"] / row["lower"]
+            assert row["up"] == exact.quantize(Decimal(1), decimal.ROUND_HALF_UP)
+            assert row["even"] == exact.quantize(Decimal(1), decimal.ROUND_HALF_EVEN)
+    # Each use is computed anew, and the operands are long expressions themselves.
+    assert str(even).count("upper") <= 3 and str(even).count("lower") <= 8

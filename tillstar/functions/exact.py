@@ -31,19 +31,14 @@ def round_quotient(nu: Column, du: Column, half_even: bool = False) -> Column:
 
     Ties go away from zero, or to the even neighbour with ``half_even``.
     """
-    neg = du < 0
-    n = F.when(neg, -nu).otherwise(nu).cast(D38_0)
-    d = F.abs(du).cast(D38_0)
-    d = F.when(d != 0, d)
-    r = n % d
-    q = ((n - r) / d).cast(D38_0)
-    twice = (F.abs(r) * 2).cast(D38_0)
-    if half_even:
-        tie_up = (q % 2) != 0
-    else:
-        tie_up = F.lit(True)
-    bump = (twice > d) | ((twice == d) & tie_up)
-    return (q + F.when(bump & (r != 0), F.signum(n).cast("int")).otherwise(0)).cast(D38_0)
+    # Spark evaluates an expression anew wherever it is used, so each part is used
+    # as rarely as possible: whole halves, and a tenth for anything beyond them.
+    d = F.when(du != 0, du)
+    twice = (nu * 2).cast(D38_0)
+    rest = twice % d
+    halves = ((twice - rest) / d).cast(D38_0) * F.lit(Decimal("0.5"))
+    beyond = (F.signum(rest) * F.signum(du)).cast("decimal(1,0)") * F.lit(Decimal("0.1"))
+    return (F.bround if half_even else F.round)(halves + beyond, 0).cast(D38_0)
 
 
 def ratio(

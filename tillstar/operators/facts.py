@@ -124,10 +124,10 @@ def sales_rows(resolved_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     a = line_amounts(
         F.col("order_qty"), F.col("unit_price"), F.col("unit_price_discount"), F.col("standard_cost")
     )
-    pct = F.when(
-        a["total"] > 0,
-        ratio(a["margin"], a["total"], places=4, factor=100, scale=8, half_even=True),
-    ).otherwise(F.lit(0))
+    # The condition stands inside: Spark shares repeated parts only outside of one.
+    sold = a["total"] > 0
+    margin, total = F.when(sold, a["margin"]).otherwise(0), F.when(sold, a["total"]).otherwise(1)
+    pct = ratio(margin, total, places=4, factor=100, scale=8, half_even=True)
     return resolved_lines.select(
         "sales_order_id",
         "sales_order_detail_id",
