@@ -52,3 +52,17 @@ def test_two_loads_equal_a_rebuild(spark, workdir, scale, monkeypatch):
     after = store.current()
     assert not increment.load_new_orders(tables, store, datetime.datetime(2026, 1, 1))
     assert store.current(refresh=True) == after
+
+
+def test_a_first_load_does_not_look_for_touched_rows(spark, workdir, monkeypatch):
+    tables, store = SourceTables(spark, sample("sf0.001")), TableStore(spark, f"{workdir}/first")
+    plans, product_margin = [], increment.agg.product_margin
+
+    def seen(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return product_margin(rows)
+
+    monkeypatch.setattr(increment.agg, "product_margin", seen)
+    assert increment.load_new_orders(tables, store, FIRST_LOAD, before=FIRST_LOAD)
+    assert increment.load_new_orders(tables, store, SECOND_LOAD)
+    assert ["Join" in plan for plan in plans] == [False, True]

@@ -24,7 +24,7 @@ from tillstar.operators import facts
 from tillstar.plans.store import TableStore
 from tillstar.plans.warehouse import keyed_dimension, stored_or_empty
 from tillstar.schemas import FACT_ORDERS_SCHEMA, FACT_SALES_SCHEMA
-from tillstar.session import ensure_checkpoint_dir
+from tillstar.session import ensure_checkpoint_dir, stored
 from tillstar.sources.feeds import latest_per_key
 from tillstar.sources.typed_scan import SourceTables
 
@@ -51,23 +51,23 @@ def _parts(store: TableStore, name: str, schema: DataFrame) -> DataFrame:
     return rows
 
 
-def _stamped(rows: DataFrame, stored: DataFrame, key: str, loaded_at: datetime.datetime) -> DataFrame:
-    """``rows`` with the load time of the stored row of the same ``key``, or the new one."""
-    times = stored.select(key, LOADED_AT)
+def _stamped(rows: DataFrame, prior: DataFrame, key: str, loaded_at: datetime.datetime) -> DataFrame:
+    """``rows`` with the load time of the ``prior`` row of the same ``key``, or the new one."""
+    times = prior.select(key, LOADED_AT)
     return rows.join(times, key, "left").withColumn(LOADED_AT, F.coalesce(LOADED_AT, _time(loaded_at)))
 
 
-def _replaced(stored: DataFrame, fresh: DataFrame, touched: DataFrame) -> DataFrame:
-    """``stored`` with the rows of all ``touched`` keys replaced by ``fresh``."""
-    return stored.join(touched, touched.columns, "left_anti").select(*fresh.columns).unionByName(fresh)
+def _replaced(prior: DataFrame, fresh: DataFrame, touched: DataFrame) -> DataFrame:
+    """``prior`` with the rows of all ``touched`` keys replaced by ``fresh``."""
+    return prior.join(touched, touched.columns, "left_anti").select(*fresh.columns).unionByName(fresh)
 
 
 def _refreshed(
     store: TableStore, name: str, fresh: DataFrame, touched: DataFrame, loaded_at: datetime.datetime
 ) -> DataFrame:
     """An aggregate with its ``touched`` groups replaced; every row carries this load's time."""
-    stored = store.read_or_none(name)
-    rows = fresh if stored is None else _replaced(stored.drop(LOADED_AT), fresh, touched)
+    prior = store.read_or_none(name)
+    rows = fresh if prior is None else _replaced(prior.drop(LOADED_AT), fresh, touched)
     return rows.withColumn(LOADED_AT, _time(loaded_at))
 
 
@@ -97,20 +97,27 @@ def load_new_orders(
     known = _parts(store, "order_headers", incoming)
     seen = known.groupBy("sales_order_id").agg(F.max(version).alias("seen"))
     newer = incoming.join(seen, "sales_order_id", "left").where(F.col("seen").isNull() | (F.col(version) > F.col("seen")))
-    newer = newer.select(*incoming.columns).checkpoint()
+    newer = stored(newer.select(*incoming.columns), "new-headers")
     detail = arrived(tables.sales_order_detail)
     known_lines = _parts(store, "order_lines", ext.distinct_lines(detail))
     new_lines = ext.distinct_lines(detail).join(known_lines, "sales_order_detail_id", "left_anti")
-    new_lines = new_lines.select(*known_lines.columns).checkpoint()
+    new_lines = stored(new_lines.select(*known_lines.columns), "new-lines")
     if progress is not None and newer.isEmpty() and new_lines.isEmpty():
         return False
 
     # What the new rows touch: orders, and the customers that have or had them.
-    orders = newer.select("sales_order_id").unionByName(new_lines.select("sales_order_id")).distinct().checkpoint()
+    orders = stored(newer.select("sales_order_id").unionByName(new_lines.select("sales_order_id")).distinct(), "new-orders")
+
+    def touched_only(df: DataFrame, touched: DataFrame = orders) -> DataFrame:
+        """Rows of the touched keys; a first load touches all."""
+        key = touched.columns[0]
+        return df.where(F.col(key).isNotNull()) if progress is None else df.join(touched, key, "left_semi")
+
     versions = known.unionByName(newer)
-    customers = versions.join(orders, "sales_order_id", "left_semi").select("customer_id").distinct().checkpoint()
-    headers = latest_per_key(versions, "sales_order_id", version).checkpoint()
-    theirs = headers.join(customers, "customer_id", "left_semi").checkpoint()
+    customers = stored(touched_only(versions).select("customer_id").distinct(), "touched-customers")
+    headers = newer if progress is None else stored(latest_per_key(versions, "sales_order_id", version), "headers")
+    theirs = touched_only(headers, customers)
+    theirs = theirs if progress is None else stored(theirs, "touched-headers")
     lines = known_lines.unionByName(new_lines)
     first_orders = ext.first_orders_from(theirs)
 
@@ -136,15 +143,14 @@ def load_new_orders(
         return _replaced(stored_orders, fresh, theirs.select("sales_order_id"))
 
     def fact_sales(written: dict) -> DataFrame:
-        touched = (df.join(orders, "sales_order_id", "left_semi") for df in (theirs, lines))
-        details = ext.details_from(*touched, tables.product, tables.product_subcategory)
+        details = ext.details_from(touched_only(theirs), touched_only(lines), tables.product, tables.product_subcategory)
         # The order fact holds the keys of every order that could be loaded.
         fresh = facts.fact_sales(facts.resolve_line_keys(details, written["fact_orders"], written["dim_product"]))
-        return _replaced(stored_sales, _stamped(fresh, stored_sales, "sales_order_detail_id", loaded_at), orders)
+        return _replaced(stored_sales, _stamped(fresh, touched_only(stored_sales), "sales_order_detail_id", loaded_at), orders)
 
-    def both(written: dict, name: str, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def both(written: dict, name: str, prior: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Fact rows of the touched orders as they were and as they are now."""
-        return tuple(df.join(orders, "sales_order_id", "left_semi") for df in (stored, written[name]))
+        return touched_only(prior), touched_only(written[name])
 
     def market_basket(written: dict) -> DataFrame:
         was, now = (agg.pair_counts(agg.baskets(df)) for df in both(written, "fact_sales", stored_sales))
@@ -158,7 +164,9 @@ def load_new_orders(
     def product_margin(written: dict) -> DataFrame:
         was, now = both(written, "fact_sales", stored_sales)
         months = was.select("product_key", _month().alias("_month")).unionByName(now.select("product_key", _month().alias("_month"))).distinct()
-        rows = written["fact_sales"].withColumn("_month", _month()).join(months, ["product_key", "_month"], "left_semi")
+        rows = written["fact_sales"]
+        if progress is not None:
+            rows = rows.withColumn("_month", _month()).join(months, ["product_key", "_month"], "left_semi")
         year, month = (F.floor(F.col("_month") / 100).cast("int"), F.pmod("_month", F.lit(100)).cast("int"))
         touched = months.select("product_key", year.alias("year"), month.alias("month"))
         return _refreshed(store, "product_margin", agg.product_margin(rows), touched, loaded_at)
