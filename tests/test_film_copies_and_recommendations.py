@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 import pyarrow as pa
@@ -112,6 +113,52 @@ def test_every_renter_gets_new_films_in_order(spark):
     assert rates.renters == 61 and rates.hit_rate > rates.popular_hit_rate
 
 
+def test_lists_are_the_same_however_the_rentals_are_dealt(spark, monkeypatch):
+    """Against a plain count of films that share renters, in one task and in many."""
+    when = dt.datetime(2024, 1, 1)
+    pairs = {(c, 1 + (c * c + i * i * 3 + c * i) % 23) for c in range(1, 41) for i in range(2 + c % 7)} | {(c, 1) for c in range(1, 31)}
+    rentals = spark.createDataFrame(
+        [(n, f, c, when) for n, (c, f) in enumerate(sorted(pairs))], "rental_id long, film_id long, customer_id long, rental_date timestamp_ntz"
+    )
+    film = spark.createDataFrame([(i,) for i in range(1, 26)], "film_id long")
+    renters, films = defaultdict(set), defaultdict(set)
+    for c, f in pairs:
+        renters[f].add(c)
+        films[c].add(f)
+    want = {}
+    for c, own in films.items():
+        score = {}
+        for f in set(range(1, 26)) - own:
+            share = len(renters[f]) / 40
+            beyond = [max(len(renters[f] & renters[o]) - len(renters[o]) * share, 0) / (len(renters[o]) + 10) for o in own]
+            score[f] = share + sum(beyond) / len(own)
+        want[c] = sorted(score.values(), reverse=True)[:5], score
+    # One film has more renters than a task takes, and some renters more films than a block.
+    for per_task, block in ((100_000, 1_000), (12, 3)):
+        monkeypatch.setattr(recommend, "RENTALS_PER_TASK", per_task)
+        monkeypatch.setattr(recommend, "BLOCK", block)
+        got = defaultdict(list)
+        for r in recommend._recommend(film, rentals, 5, [10.0]).orderBy("customer_id", "rank").collect():
+            got[r.customer_id].append(r)
+        assert got.keys() == want.keys()
+        for c, rows in got.items():
+            best, score = want[c]
+            assert [r.score for r in rows] == pytest.approx(best)
+            assert [score[r.film_id] for r in rows] == pytest.approx(best)
+
+
+def test_many_rentals_are_dealt_to_many_tasks(spark, monkeypatch, capsys):
+    """The lists that rentals bring are bounded in each task, whatever the session's settings."""
+    when = dt.datetime(2024, 1, 1)
+    rows = [(c * 10 + i, 1 + (c + i * i) % 30, c, when) for c in range(1, 101) for i in range(5)]
+    rentals = spark.createDataFrame(rows, "rental_id long, film_id long, customer_id long, rental_date timestamp_ntz")
+    film = spark.createDataFrame([(i,) for i in range(1, 31)], "film_id long")
+    monkeypatch.setattr(recommend, "RENTALS_PER_TASK", 20)
+    recommend._recommend(film, rentals, 5, [10.0]).explain()
+    tasks = len({(c, f) for _, f, c, _ in rows}) // 20 + 1
+    assert re.search(rf"hashpartitioning\(customer_id#\d+L, {tasks}\)", capsys.readouterr().out)
+
+
 def test_a_renter_may_span_batches():
     """Each own film is one row with its neighbours, wherever the batches end."""
     # Renter 1 has films 1 and 3 of four, renter 2 has film 2; own film 0 brings the most popular ones.

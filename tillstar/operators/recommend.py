@@ -10,7 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.aggregates import pair_counts
 from tillstar.operators.numbering import sequence_numbers
 from tillstar.session import stored
 from tillstar.sources.feeds import unique_rentals
@@ -21,22 +20,27 @@ NEIGHBOURS = 50
 #: Renters' worth of doubt about what a film's renters prefer. More doubt, more popular films;
 #: with far more than these every list would be the same.
 PRIORS = (10.0, 100.0, 1_000.0)
+#: Rentals that a task takes where each of them brings a list of films.
+RENTALS_PER_TASK = 100_000
+#: Films of one renter that are counted together.
+BLOCK = 1_000
 
 
 def _known_rentals(film: DataFrame, renter: DataFrame, rental: DataFrame) -> DataFrame:
-    """One row per rental of a known film by a known renter."""
+    """One row per rental of a known film by a known renter, with how many ``earlier`` and ``later`` ones the renter has."""
     rentals = unique_rentals(rental.select("rental_id", *PAIR, "rental_date"))
-    return rentals.join(film.select("film_id"), "film_id", "left_semi").join(
+    rentals = rentals.join(film.select("film_id"), "film_id", "left_semi").join(
         renter.select("customer_id"), "customer_id", "left_semi"
     )
+    in_time = Window.partitionBy("customer_id").orderBy("rental_date", "rental_id", "film_id")
+    earlier, n = F.row_number().over(in_time) - 1, F.count("*").over(Window.partitionBy("customer_id"))
+    return rentals.select(*PAIR, earlier.alias("earlier"), n.alias("n")).select(*PAIR, "earlier", (F.col("n") - F.col("earlier") - 1).alias("later"))
 
 
-def _latest(rentals: DataFrame) -> DataFrame:
-    """The last rental of each renter who has an earlier one."""
-    last = rentals.groupBy("customer_id").agg(
-        F.max(F.struct("rental_date", "rental_id", "film_id")).alias("last"), F.count("*").alias("n")
-    )
-    return last.where("n > 1").select("customer_id", "last.rental_id", F.col("last.film_id").alias("film_id"))
+def _hold_out(rentals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The last rental of each renter who has an earlier one, and all others."""
+    last = (F.col("later") == 0) & (F.col("earlier") > 0)
+    return rentals.where(last).select(*PAIR), rentals.where(~last).withColumn("later", F.greatest(F.col("later") - 1, F.lit(0)))
 
 
 def _popularity(film: DataFrame, seen: DataFrame) -> DataFrame:
@@ -46,10 +50,34 @@ def _popularity(film: DataFrame, seen: DataFrame) -> DataFrame:
     return sequence_numbers(counts, ["order", "film_id"], name="place").select("film_id", "renters", "place")
 
 
-def _best_new(total: int, k: int, priors: Sequence[float]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+Batches = Iterator[pa.RecordBatch]
+
+
+def _whole(key: str, work: Callable[[pa.Table], Batches]) -> Callable[[Batches], Batches]:
+    """Calls ``work`` with all rows of some keys at a time, where the rows of a key follow each other."""
+
+    def run(batches: Batches) -> Batches:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # The last key of a batch may go on in the next one.
+            keys = batch[key].to_numpy()
+            last = int(np.searchsorted(keys, keys[-1]))
+            if last or (held and held[-1][key][-1].as_py() != keys[0]):
+                yield from work(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield from work(pa.Table.from_batches(held))
+
+    return run
+
+
+def _best_new(total: int, k: int, priors: Sequence[float]) -> Callable[[Batches], Batches]:
     """Scores the films of ``_recommend`` for whole renters, whose rows follow each other."""
 
-    def scored(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    def scored(rows: pa.Table) -> Batches:
         renter = rows["customer_id"].to_numpy()
         first = np.flatnonzero(np.r_[True, renter[1:] != renter[:-1]])
         who = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(rows)]))
@@ -74,22 +102,87 @@ def _best_new(total: int, k: int, priors: Sequence[float]) -> Callable[[Iterator
             columns = [renter[first][who[best]], np.full(len(best), prior), rank.astype(np.int32), place[best], score[best]]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["customer_id", "prior", "rank", "place", "score"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+    return _whole("customer_id", scored)
+
+
+class _Renters:
+    """How many renters the film in each place has.
+
+    Places go by renters, so the last place of each number tells all. Of ``n``
+    rentals, films can have at most ``sqrt(2 n)`` different numbers of renters.
+    """
+
+    def __init__(self, popular: DataFrame) -> None:
+        steps = popular.groupBy("renters").agg(F.max("place").alias("last")).orderBy("last").collect()
+        self.numbers, self.last = (np.array([r[name] for r in steps], np.int64) for name in ("renters", "last"))
+        self.films = int(self.last.max(initial=0))
+        self.rentals = int(self.numbers @ np.diff(self.last, prepend=0))
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        return self.numbers[np.searchsorted(self.last, places)]
+
+    def above(self, number: int) -> int:
+        """The last place with more renters than ``number``, 0 if there is none."""
+        return int(self.last[self.numbers > number].max(initial=0))
+
+    def add(self, batches: Batches) -> Batches:
+        """The rows with the renters of their own film and of each film in their lists."""
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            # The last renter of a batch may go on in the next one.
-            renter = batch["customer_id"].to_numpy()
-            last = int(np.searchsorted(renter, renter[-1]))
-            if last or (held and held[-1]["customer_id"][-1].as_py() != renter[0]):
-                yield from scored(pa.Table.from_batches([*held, batch.slice(0, last)]))
-                held = []
-            held.append(batch.slice(last))
-        if held:
-            yield from scored(pa.Table.from_batches(held))
+            lists = batch["places"]
+            ends = np.cumsum(np.r_[0, pc.list_value_length(lists).to_numpy()]).astype(np.int32)
+            renters = pa.ListArray.from_arrays(pa.array(ends), pa.array(self.at(lists.flatten().to_numpy())))
+            own = pa.array(self.at(batch["own"].to_numpy()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, own, renters], [*batch.schema.names, "own_renters", "renters"])
 
-    return run
+
+def _nearest(total: int, renters: _Renters) -> Callable[[Batches], Batches]:
+    """``own, places, both``: the ``NEIGHBOURS`` films that the renters of each own film prefer most.
+
+    A row says that ``times`` renters of the own film have all films in ``places``.
+    """
+
+    def near(rows: pa.Table) -> Batches:
+        lists = rows["places"].combine_chunks()
+        row = np.repeat(np.arange(len(rows)), pc.list_value_length(lists).to_numpy())
+        own, place = rows["own"].to_numpy().astype(np.int64)[row], lists.flatten().to_numpy()
+        # One number for two films.
+        step = renters.films + 1
+        pairs, same = np.unique(own * step + place, return_inverse=True)
+        both = np.bincount(same, rows["times"].to_numpy()[row]).astype(np.int64)
+        own, place = pairs // step, pairs % step
+        beyond = both - renters.at(own) * (renters.at(place) / total)
+        order = np.lexsort((place, -beyond, own))
+        order = order[((beyond > 0) & (own != place))[order]]
+        order = order[np.arange(len(order)) - np.searchsorted(own[order], own[order]) < NEIGHBOURS]
+        films, first = np.unique(own[order], return_index=True)
+        ends = pa.array(np.r_[first, len(order)].astype(np.int32))
+        columns = [pa.ListArray.from_arrays(ends, pa.array(x[order].astype(np.int32))) for x in (place, both)]
+        yield pa.RecordBatch.from_arrays([pa.array(films.astype(np.int32)), *columns], ["own", "places", "both"])
+
+    return _whole("own", near)
+
+
+def _neighbours(films: DataFrame, total: int, renters: _Renters, tasks: int) -> DataFrame:
+    """The lists of ``_nearest``, from the ``places`` of each renter's films.
+
+    A film gets the lists of its renters and counts the films in them, so pairs
+    of films never move one by one. Long lists are cut into blocks, which meet in
+    many tasks, and films with more renters than a task takes are counted
+    before their rows come together.
+    """
+    cut = F.transform(F.sequence(F.lit(1), F.size("places"), F.lit(BLOCK)), lambda at: F.slice("places", at, BLOCK))
+    blocks = films.select("customer_id", cut.alias("blocks"))
+    blocks = blocks.select("customer_id", "blocks", F.posexplode("blocks").alias("i", "mine"))
+    blocks = blocks.select("customer_id", "i", "mine", F.posexplode("blocks").alias("j", "places"))
+    meet = blocks.repartition(tasks, "customer_id", "i", "j").select(F.explode("mine").alias("own"), "places")
+    often = renters.above(RENTALS_PER_TASK)
+    rows = meet.where(F.col("own") > often).withColumn("times", F.lit(1).cast("long"))
+    if often:
+        counted = meet.where(F.col("own") <= often).select("own", F.explode("places").alias("place"))
+        counted = counted.groupBy("own", "place").agg(F.count("*").alias("times"))
+        rows = rows.unionAll(counted.select("own", F.array("place"), "times"))
+    rows = rows.repartition(tasks, "own").sortWithinPartitions("own")
+    return rows.mapInArrow(_nearest(total, renters), "own int, places array<int>, both array<int>")
 
 
 def _recommend(film: DataFrame, rentals: DataFrame, k: int, priors: Sequence[float]) -> DataFrame:
@@ -103,46 +196,36 @@ def _recommend(film: DataFrame, rentals: DataFrame, k: int, priors: Sequence[flo
     to the renter's own can beat the most popular ones, and no others are scored.
 
     Each own film brings its neighbours to the renter as one list, and films go by
-    their places, so that little moves.
+    their places, so that little moves. The number of tasks grows with the
+    rentals, so that the lists of a task fit in its memory.
     """
     seen = stored(rentals.select(*PAIR).distinct(), "seen-films")
-    renters = stored(seen.groupBy("customer_id").agg(F.count("*").alias("films")), "renter-films")
-    popular = _popularity(film, seen).select("film_id", F.col("renters").cast("int").alias("renters"), F.col("place").cast("long").alias("place"))
-    popular = stored(popular, "film-places")
-    total = renters.count()
-    seen = seen.join(popular, "film_id").select("customer_id", F.col("place").alias("own"), F.col("renters").alias("own_renters"))
-
-    pairs = pair_counts(seen.select(F.col("customer_id").alias("sales_order_id"), F.col("own").alias("product_key")))
-    a, b, n = F.col("product_key_a"), F.col("product_key_b"), F.col("co_occurrences").cast("int").alias("both")
-    pairs = stored(pairs.select(a, b, n), "film-pairs")
-    both = pairs.select(a.alias("own"), b.alias("place"), "both").unionAll(pairs.select(b, a, "both"))
-    owned = popular.select(F.col("place").alias("own"), F.col("renters").alias("own_renters"))
-    beyond = F.col("both") - F.col("own_renters") * (F.col("renters") / F.lit(max(total, 1)))
-    near = both.join(popular.drop("film_id"), "place").join(owned, "own").withColumn("beyond", beyond).where("beyond > 0")
-    nearest = Window.partitionBy("own").orderBy(F.desc("beyond"), "place")
-    near = near.withColumn("at", F.row_number().over(nearest)).where(F.col("at") <= NEIGHBOURS)
-
-    def lists(films: DataFrame, by: str, label: str) -> DataFrame:
-        films = films.groupBy(by).agg(F.collect_list(F.struct("place", "both", "renters")).alias("films"))
-        return stored(films.select(by, F.col("films.place").alias("places"), "films.both", "films.renters"), label)
-
+    popular = stored(_popularity(film, seen).withColumn("place", F.col("place").cast("int")), "film-places")
+    renters = _Renters(popular)
+    popular = popular.select("film_id", "place")
+    films = seen.join(popular, "film_id").groupBy("customer_id").agg(F.collect_list("place").alias("places"))
+    films = stored(films, "renter-films")
+    total = films.count()
+    tasks = renters.rentals // RENTALS_PER_TASK + 1
+
+    near = stored(_neighbours(films, total, renters, tasks), "near-films").repartition(tasks, "own")
+    own = films.select("customer_id", F.explode("places").alias("own")).repartition(tasks, "own")
+    rows = own.join(near, "own", "left").select("customer_id", "own", *(F.coalesce(c, F.array()).alias(c) for c in ("places", "both")))
     # Among so many most popular films k are new to the renter, if that many are left.
-    places = renters.select("films").distinct().select("films", F.explode(F.sequence(F.lit(1).cast("long"), F.col("films") + k)).alias("place"))
-    most_rented = places.join(popular, "place").withColumn("both", F.lit(0)).withColumnRenamed("films", "n_films")
-    most_rented = renters.withColumnRenamed("films", "n_films").join(lists(most_rented, "n_films", "popular-films"), "n_films")
-    columns = ["customer_id", "own", "own_renters", *(F.coalesce(c, F.array()).alias(c) for c in ("places", "both", "renters"))]
-    rows = seen.join(lists(near, "own", "near-films"), "own", "left").select(*columns)
-    rows = rows.unionAll(most_rented.withColumns({"own": F.lit(0).cast("long"), "own_renters": F.lit(0)}).select(*columns))
-    best = rows.repartition("customer_id").sortWithinPartitions("customer_id").mapInArrow(
-        _best_new(total, k, priors), "customer_id long, prior double, rank int, place long, score double"
+    most = F.least(F.size("places") + k, F.lit(renters.films))
+    most_rented = films.select("customer_id", F.lit(0), F.sequence(F.lit(1), most), F.array_repeat(F.lit(0), most))
+    rows = rows.unionAll(most_rented).repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    score = _best_new(total, k, priors)
+    best = rows.mapInArrow(
+        lambda batches: score(renters.add(batches)), "customer_id long, prior double, rank int, place long, score double"
     )
     return best.join(popular, "place").select("customer_id", "prior", "rank", "film_id", "score")
 
 
 def _best_prior(film: DataFrame, rentals: DataFrame, k: int) -> float:
     """The prior whose lists hold most of the renters' latest films, learned without these."""
-    last = stored(_latest(rentals), "latest-rentals")
-    lists = _recommend(film, rentals.join(last.select("rental_id"), "rental_id", "left_anti"), k, PRIORS)
+    last, others = _hold_out(rentals)
+    lists = _recommend(film, others, k, PRIORS)
     hits = lists.join(last, PAIR, "left_semi").groupBy("prior").agg(F.count("*").alias("hits"))
     best = hits.orderBy(F.desc("hits"), "prior").first()
     return best["prior"] if best else PRIORS[1]
@@ -167,8 +250,7 @@ def recommendation_hit_rates(film: DataFrame, renter: DataFrame, rental: DataFra
     not rented before.
     """
     rentals = stored(_known_rentals(film, renter, rental), "known-rentals")
-    last = stored(_latest(rentals), "latest-rentals")
-    earlier = stored(rentals.join(last.select("rental_id"), "rental_id", "left_anti"), "earlier-rentals")
+    last, earlier = _hold_out(rentals)
     lists = _recommend(film, earlier, k, [_best_prior(film, earlier, k)])
     hits = lists.join(last, PAIR, "left_semi").select("customer_id", F.lit(1).alias("hit"))
 
